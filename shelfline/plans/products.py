@@ -129,18 +129,22 @@ DROPPED_PRODUCT_RECORDS_SQL = """
 WITH bad_feeds AS (
   SELECT DISTINCT feed_id FROM product_records WHERE NOT coalesce(json_valid(record), false)
 ),
+valid AS (
+  SELECT record_id, feed_id, position, CASE WHEN json_valid(record) THEN record END AS doc
+  FROM product_records
+  WHERE feed_id NOT IN (SELECT feed_id FROM bad_feeds)
+),
 checked AS (
   SELECT record_id, feed_id, position,
     list_filter([
-      CASE WHEN json_type(record) = 'OBJECT' AND json_exists(record, '$."Manufacturer"') THEN NULL ELSE 'Manufacturer' END,
-      CASE WHEN json_type(record) = 'OBJECT' AND json_exists(record, '$."SKU"') THEN NULL ELSE 'SKU' END,
-      CASE WHEN json_type(record) = 'OBJECT' AND json_exists(record, '$."Category"') THEN NULL ELSE 'Category' END,
-      CASE WHEN json_type(record) = 'OBJECT' AND json_exists(record, '$."Title"') THEN NULL ELSE 'Title' END,
-      CASE WHEN json_type(record) = 'OBJECT' AND json_exists(record, '$."Details"') THEN NULL ELSE 'Details' END,
-      CASE WHEN json_type(record) = 'OBJECT' AND json_exists(record, '$."UpdatedOnUTC"') THEN NULL ELSE 'UpdatedOnUTC' END
-    ], x -> x IS NOT NULL) AS missing
-  FROM product_records
-  WHERE feed_id NOT IN (SELECT feed_id FROM bad_feeds)
+      CASE WHEN json_type(doc) = 'OBJECT' AND json_exists(doc, '$."Manufacturer"') THEN NULL ELSE 'Manufacturer' END,
+      CASE WHEN json_type(doc) = 'OBJECT' AND json_exists(doc, '$."SKU"') THEN NULL ELSE 'SKU' END,
+      CASE WHEN json_type(doc) = 'OBJECT' AND json_exists(doc, '$."Category"') THEN NULL ELSE 'Category' END,
+      CASE WHEN json_type(doc) = 'OBJECT' AND json_exists(doc, '$."Title"') THEN NULL ELSE 'Title' END,
+      CASE WHEN json_type(doc) = 'OBJECT' AND json_exists(doc, '$."Details"') THEN NULL ELSE 'Details' END,
+      CASE WHEN json_type(doc) = 'OBJECT' AND json_exists(doc, '$."UpdatedOnUTC"') THEN NULL ELSE 'UpdatedOnUTC' END
+    ], lambda x: x IS NOT NULL) AS missing
+  FROM valid
 )
 SELECT record_id, feed_id, position, missing FROM checked WHERE len(missing) > 0
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted shape: date, 'T' or space, time with optional seconds and
@@ -36,3 +36,30 @@ def parse_iso_utc(text: Column) -> Column:
     valid_offset = F.abs(offset_minutes) < 24 * 60
     shifted = F.timestamp_add("MINUTE", -offset_minutes, local)
     return F.when(text.rlike(ISO_DATETIME) & valid_offset, shifted)
+
+
+def with_iso_utc(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = :func:`parse_iso_utc` of ``text_col``, extracting each
+    part of the text once (the column form repeats the extraction for every
+    use of a part)."""
+    text = F.col(text_col)
+    staged = df.withColumns({
+        "_ts_date": F.regexp_extract(text, ISO_DATETIME, 1),
+        "_ts_time": F.regexp_extract(text, ISO_DATETIME, 2),
+        "_ts_zone": F.regexp_extract(text, ISO_DATETIME, 3),
+        "_ts_ok": text.rlike(ISO_DATETIME),
+    })
+    zone = F.col("_ts_zone")
+    staged = staged.withColumns({
+        "_ts_local": F.concat_ws(" ", "_ts_date", "_ts_time").try_cast("timestamp_ntz"),
+        "_ts_offset": F.when(
+            zone.rlike(r"^[+-]"),
+            F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+            * (F.substring(zone, 2, 2).cast("int") * 60
+               + F.coalesce(F.substring(zone, -2, 2).try_cast("int") * (F.length(zone) > 3).cast("int"),
+                            F.lit(0)))).otherwise(F.lit(0)),
+    })
+    value = F.when(F.col("_ts_ok") & (F.abs(F.col("_ts_offset")) < 24 * 60),
+                   F.timestamp_add("MINUTE", -F.col("_ts_offset"), F.col("_ts_local")))
+    return staged.withColumn(out_col, value).drop(
+        "_ts_date", "_ts_time", "_ts_zone", "_ts_ok", "_ts_local", "_ts_offset")

@@ -7,41 +7,43 @@ paths produce the same element columns, so validation and typing are shared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.json_fields import as_canonical_json, as_text, field, parse_record
-from shelfline.functions.timestamps import parse_iso_utc
+from shelfline.functions.timestamps import with_iso_utc
 from shelfline.schemas import RAW_PRODUCTS, REQUIRED_PRODUCT_KEYS
 
 RAW_COLUMNS = [f.name for f in RAW_PRODUCTS.fields]
 
 
-def _missing_keys(doc: Column) -> Column:
-    """Required keys absent from an element, in the order of REQUIRED_PRODUCT_KEYS."""
-    flagged = F.array(*[F.when(field(doc, k).isNull(), F.lit(k)) for k in REQUIRED_PRODUCT_KEYS])
-    return F.filter(flagged, lambda k: k.isNotNull())
+def with_element_columns(df: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """Replace a parsed element (VARIANT column ``doc_col``) by typed product
+    columns and validation flags.
 
-
-def element_columns(doc: Column) -> list[Column]:
-    """Typed product columns and validation flags of one parsed element.
-
-    ``complete``: all six keys present (an explicit null counts as present).
-    ``ts_ok``: UpdatedOnUTC parsed to a timestamp.
+    ``complete``: all six keys present (an explicit null counts as present);
+    ``missing``: the absent keys; ``ts_ok``: UpdatedOnUTC parsed.  The steps
+    are separate projections so each field is extracted from the document
+    once, however many columns use it.
     """
-    complete = F.forall(_missing_keys(doc), lambda k: F.lit(False))
-    updated_on = parse_iso_utc(as_text(field(doc, "UpdatedOnUTC")))
-    return [
-        complete.alias("complete"),
-        _missing_keys(doc).alias("missing"),
-        as_text(field(doc, "Manufacturer")).alias("manufacturer"),
-        as_text(field(doc, "SKU")).alias("sku"),
-        as_text(field(doc, "Category")).alias("category"),
-        as_text(field(doc, "Title")).alias("title"),
-        as_canonical_json(field(doc, "Details")).alias("details"),
-        updated_on.alias("updated_on"),
-        updated_on.isNotNull().alias("ts_ok"),
-    ]
+    doc = F.col(doc_col)
+    keep = [c for c in df.columns if c != doc_col]
+    fields = df.select(*keep, *[field(doc, k).alias(f"_f_{k}") for k in REQUIRED_PRODUCT_KEYS])
+    flagged = F.array(*[F.when(F.col(f"_f_{k}").isNull(), F.lit(k)) for k in REQUIRED_PRODUCT_KEYS])
+    typed = fields.select(
+        *keep,
+        F.filter(flagged, lambda k: k.isNotNull()).alias("missing"),
+        as_text(F.col("_f_Manufacturer")).alias("manufacturer"),
+        as_text(F.col("_f_SKU")).alias("sku"),
+        as_text(F.col("_f_Category")).alias("category"),
+        as_text(F.col("_f_Title")).alias("title"),
+        as_canonical_json(F.col("_f_Details")).alias("details"),
+        as_text(F.col("_f_UpdatedOnUTC")).alias("_ts_text"),
+    )
+    typed = typed.withColumn("complete", F.size("missing") == 0)
+    typed = with_iso_utc(typed, "_ts_text", "updated_on").drop("_ts_text")
+    return typed.select(*keep, "complete", "missing", *RAW_COLUMNS,
+                        F.col("updated_on").isNotNull().alias("ts_ok"))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -51,12 +53,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     columns.  A feed file is valid JSON exactly when all of its elements are,
     since the file is the elements joined by commas inside brackets.
     """
-    doc = parse_record(F.col("record"))
-    return records.select(
-        "record_id", "feed_id", "position",
-        doc.isNotNull().alias("json_ok"),
-        *element_columns(doc),
-    )
+    parsed = records.select("record_id", "feed_id", "position",
+                            parse_record(F.col("record")).alias("doc"))
+    parsed = parsed.withColumn("json_ok", F.col("doc").isNotNull())
+    return with_element_columns(parsed, "doc")
 
 
 def feed_status(feeds: DataFrame, elements: DataFrame) -> DataFrame:
@@ -94,7 +94,9 @@ def feed_batches(feeds: DataFrame, records: DataFrame) -> tuple[DataFrame, DataF
     raw product columns, one row per complete element of a loaded feed
     (repeats kept).  Failed feeds contribute nothing.
     """
-    elements = parse_records(records)
+    # Status and rows both need the parsed elements: parse once, keep the
+    # result in the checkpoint folder, and read it twice.
+    elements = parse_records(records).checkpoint()
     status = feed_status(feeds, elements)
     loaded = status.filter(F.col("status") == "loaded").select("feed_id", "delivered_at")
     rows = (elements.filter("complete")
@@ -132,9 +134,9 @@ def explode_feed_documents(files: DataFrame) -> DataFrame:
     is_array = array.isNotNull()
     ok = files.filter(F.col("doc").isNotNull() & is_array)
     elements = ok.select("file_path", F.posexplode(array).alias("pos", "value"))
-    elements = elements.select(
+    elements = with_element_columns(elements.select(
         "file_path", F.col("pos").cast("int").alias("position"),
-        F.lit(True).alias("json_ok"), *element_columns(F.col("value")))
+        F.lit(True).alias("json_ok"), "value"), "value")
     bad = files.filter(F.col("doc").isNull() | ~is_array).select(
         "file_path", F.lit(None).cast("int").alias("position"), F.lit(False).alias("json_ok"),
         *[F.lit(None).cast(t).alias(n) for n, t in [

@@ -138,3 +138,17 @@ def test_report_over_day_one(spark):
     }
     report = summary_report(prod, prices).collect()[0]
     assert [e["category"] for e in report["product_records_per_category"]] == [None, "Parts", "Tools"]
+
+
+def test_staged_timestamp_parse_matches_column_form(spark):
+    from shelfline.functions.timestamps import parse_iso_utc, with_iso_utc
+    texts = ["2024-01-05T02:00:00+02:00", "2024-01-04T10:00:00-14:00", "2024-01-05T00:00:00+0530",
+             "2024-01-05T00:00:00+05", "2024-01-05T00:00:00.123456Z", "2024-01-05T00:00", "x", None,
+             "2024-01-05T00:00:00+25:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = with_iso_utc(df, "s", "a").select("s", "a", parse_iso_utc(F.col("s")).alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in got)
+    by = {r["s"]: r["a"] for r in got}
+    assert by["2024-01-05T00:00:00+0530"] == D(2024, 1, 4, 18, 30)
+    assert by["2024-01-05T00:00:00+05"] == D(2024, 1, 4, 19, 0)
+    assert by["2024-01-05T00:00:00+25:00"] is None

@@ -26,7 +26,9 @@ from shelfline.sources.price_files import (CSV_CELLS, _split_header, file_status
 from shelfline.sources.product_feeds import RAW_COLUMNS, explode_feed_documents, feed_status
 from shelfline.tables import Workspace
 
-FILE_KEY = F.regexp_extract(F.col("file_path"), r"([^/]+?)(\.[^./]*)?$", 1)
+def file_key() -> F.Column:
+    """A file's base name without extension, the key into the manifest."""
+    return F.regexp_extract(F.col("file_path"), r"([^/]+?)(\.[^./]*)?$", 1)
 
 
 def _feed_file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -45,7 +47,7 @@ def _price_file_stream(spark: SparkSession, folder: str, files_per_batch: int) -
 def product_rows_of_batch(batch: DataFrame, manifest: DataFrame):
     """Rows and feed status of the feed files in one micro-batch."""
     docs = batch.select("file_path", parse_record(F.col("value")).alias("doc"))
-    elements = explode_feed_documents(docs).withColumn("file_key", FILE_KEY)
+    elements = explode_feed_documents(docs).withColumn("file_key", file_key())
     feeds = manifest.join(elements.select("file_key").distinct(), "file_key", "left_semi")
     elements = elements.join(manifest.select("file_key", "feed_id"), "file_key")
     status = feed_status(feeds.select("feed_id", "file_name", "delivered_at"), elements)
@@ -63,8 +65,8 @@ def price_rows_of_batch(batch: DataFrame, manifest: DataFrame):
     raw = batch.select("file_path", F.monotonically_increasing_id().alias("_row"), *CSV_CELLS.names)
     headers, lines = _split_header(raw)
     keyed = manifest.select("file_key", "price_file_id", "distributor", "file_name", "delivered_at")
-    files = headers.withColumn("file_key", FILE_KEY).join(keyed, "file_key")
-    lines = lines.withColumn("file_key", FILE_KEY).join(keyed.select("file_key", "price_file_id"),
+    files = headers.withColumn("file_key", file_key()).join(keyed, "file_key")
+    lines = lines.withColumn("file_key", file_key()).join(keyed.select("file_key", "price_file_id"),
                                                         "file_key")
     files = files.select("price_file_id", "distributor", "file_name", "header", "delivered_at")
     rows, status = price_batches(files, lines.drop("file_key", "file_path"))

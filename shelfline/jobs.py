@@ -179,11 +179,12 @@ class HistoryLoader:
         batch = rows.join(todo.filter(F.col("status") == "loaded").select("load_id"),
                           "load_id", "left_semi")
         result = replay(batch, self.spec, history)
+        stats = result.load_stats
         if last["v"] is not None:
             self._stage(batch.filter(F.col("load_id") == F.lit(last["id"])))
             self.snapshots.write(result.history, int(last["v"]))
-        self._write_audit(audit_rows(todo, result.load_stats, self.spec.table_name,
-                                     start, utc_now()))
+            stats = self._stats(batch, todo, int(last["v"]), stats)
+        self._write_audit(audit_rows(todo, stats, self.spec.table_name, start, utc_now()))
         return result
 
     def apply(self, rows: DataFrame, loads: DataFrame, marker: str | None = None) -> Replay | None:
@@ -211,16 +212,27 @@ class HistoryLoader:
             batch = rows.join(todo.filter(F.col("status") == "loaded").select("load_id"),
                               "load_id", "left_semi")
             result = replay(batch, self.spec, history)
+            stats = result.load_stats
             if last["v"] is not None:
                 self._stage(batch.filter(F.col("load_id") == F.lit(last["id"])))
                 self.snapshots.write(result.history, int(last["v"]))
-            self._write_audit(audit_rows(todo, result.load_stats, self.spec.table_name,
-                                         start, utc_now()))
+                stats = self._stats(batch, todo, int(last["v"]), stats)
+            self._write_audit(audit_rows(todo, stats, self.spec.table_name, start, utc_now()))
         if marker_path is not None:
             self.ws.spark.createDataFrame([(str(marker),)], "marker string").write.mode(
                 "overwrite").json(marker_path)
         return result
 
+    def _stats(self, batch: DataFrame, todo: DataFrame, version: int, fallback: DataFrame) -> DataFrame:
+        """Audit counts from the committed snapshot when load times are unique."""
+        loaded = todo.filter(F.col("status") == "loaded")
+        times = loaded.agg(F.count(F.lit(1)).alias("n"),
+                           F.count_distinct("load_ts").alias("d")).collect()[0]
+        if times["n"] != times["d"]:
+            return fallback
+        written = self.snapshots.read(self.history_schema, version)
+        return snapshot_load_stats(written, batch, loaded)
+
     def replay_to_end(self, rows: DataFrame, loads: DataFrame, max_loads: int | None = None) -> int:
         """Keep resuming until every load is complete; returns the number of runs."""
         runs = 0
@@ -229,6 +241,27 @@ class HistoryLoader:
         return runs
 
 
+def snapshot_load_stats(history: DataFrame, rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per-load counts read back from a written history instead of recomputed.
+
+    A load at time T inserted the rows with ingestion_timestamp = T and
+    closed the earlier rows with valid_to = T.  Only valid when no two
+    loads share a load time.
+    """
+    inserted = history.groupBy(F.col("ingestion_timestamp").alias("load_ts")).agg(
+        F.count(F.lit(1)).alias("records_inserted"))
+    closed = history.filter(F.col("valid_to") > F.col("ingestion_timestamp")).groupBy(
+        F.col("valid_to").alias("load_ts")).agg(F.count(F.lit(1)).alias("records_updated"))
+    processed = rows.groupBy("load_id").agg(F.count(F.lit(1)).alias("records_processed"))
+    return (loads.select("load_id", "load_ts")
+            .join(processed, "load_id", "left")
+            .join(inserted, "load_ts", "left")
+            .join(closed, "load_ts", "left")
+            .select("load_id",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ["records_processed", "records_inserted", "records_updated"]]))
+
+
 def _staging_schema(spec: HistorySpec):
     from pyspark.sql import types as T
     return T.StructType(spec.schema.fields

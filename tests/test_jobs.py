@@ -20,6 +20,7 @@ def _counts(df):
 def test_single_loads_audit_and_failures(spark, scratch_dir):
     ws = Workspace(spark, scratch_dir)
     loader = HistoryLoader(ws, PRICES, "stg_prices")
+    # A made-up one-line price batch.
     batch = spark.createDataFrame(
         [("Acme", "A-1", 1.0, 5, "North", dt.datetime(2024, 2, 1))],
         "manufacturer string, sku string, price double, quantity bigint, distributor string, "

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 def parse_record(text: Column) -> Column:
     """Parse one JSON text to VARIANT; malformed text gives SQL NULL.
 
-    A JSON ``null`` parses to a variant null, which is *not* SQL NULL, so a
-    parse failure and a null document stay distinguishable.
+    The parser stops at the end of the first value.  To notice text after it, the
+    value is parsed inside an array that ends in the text's own hash.  A JSON
+    ``null`` parses to a variant null, which is *not* SQL NULL, so a parse failure
+    and a null document stay distinguishable.
     """
-    return F.try_parse_json(text)
+    mark = F.crc32(text.cast("binary"))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(parsed, "$[1]", "bigint") == mark) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def field(doc: Column, key: str) -> Column:

@@ -6,14 +6,16 @@ The jobs take DataFrames of feed rows (see ``shelfline.sources``) and a
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfline.operators.audit import audit_row, audit_rows, utc_now
+from shelfline.operators.audit import audit_rows, utc_now
 from shelfline.operators.report import summary_report
-from shelfline.operators.scd2 import HistorySpec, Replay, empty_history, replay
+from shelfline.operators.scd2 import HistorySpec, empty_history, replay
 from shelfline.operators.sequence import dense_index
 from shelfline.schemas import AUDIT, RAW_PRICES, RAW_PRODUCTS, REPORT
 from shelfline.tables import Workspace
@@ -21,6 +23,9 @@ from shelfline.tables import Workspace
 log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "etl_audit_log"
+COUNTS = ["records_processed", "records_inserted", "records_updated"]
+# What a run commits: audit rows with the ids of their loads.
+COMMIT = T.StructType([*AUDIT.fields, T.StructField("load_id", T.LongType())])
 
 
 class BatchLoader:
@@ -61,14 +66,20 @@ def export_report(report: DataFrame, folder: str) -> None:
      .option("ignoreNullFields", "false").json(folder))
 
 
+class LoadFailed(RuntimeError):
+    """A load could not be applied; earlier loads stay in the history."""
+
+
 class HistoryLoader:
     """Type-2 history of one entity with staging and audit tables.
 
-    ``load`` merges one batch as one audited load; ``replay`` applies a whole
-    ordered sequence of loads in one pass with the same result and audit
-    rows.  Each writes the new history as a committed snapshot first, so a
-    failed load leaves the previous snapshot readable, then appends audit
-    rows.
+    ``load`` merges one batch as one audited load; ``replay`` applies all loads of
+    an ordered sequence that the history doesn't hold yet, with the same result.
+
+    A run writes a new snapshot of the history and then its commit: the loads it
+    applied, with their audit rows.  A snapshot counts only with its commit, and no
+    version is used twice.  A run that is cut off before the commit is redone; one
+    cut off after it is complete, and the next run adds the audit rows it owes.
     """
 
     def __init__(self, ws: Workspace, spec: HistorySpec, staging_name: str):
@@ -76,28 +87,36 @@ class HistoryLoader:
         self.spec = spec
         self.staging_name = staging_name
         self.snapshots = ws.snapshots(spec.table_name)
+        self.commits = ws.snapshots(f"{spec.table_name}_loads")
         self.history_schema = empty_history(ws.spark, spec).schema
-        self.staging_schema = self.history_schema  # raw columns + ingestion_timestamp below
         ws.ensure(staging_name, _staging_schema(spec))
         ws.ensure(AUDIT_TABLE, AUDIT)
 
+    def version(self) -> int | None:
+        """The newest snapshot with a commit."""
+        committed = set(self.commits.versions())
+        return max((v for v in self.snapshots.versions() if v in committed), default=None)
+
     def history(self) -> DataFrame:
-        return self.snapshots.read(self.history_schema)
+        version = self.version()
+        if version is None:
+            return self.ws.spark.createDataFrame([], self.history_schema)
+        return self.snapshots.read(self.history_schema, version)
 
     def audit(self) -> DataFrame:
         return self.ws.read(AUDIT_TABLE, AUDIT)
 
-    def last_audit_id(self) -> int:
-        row = self.audit().filter(F.col("table_name") == self.spec.table_name).agg(
-            F.max("audit_id")).collect()[0][0]
-        return int(row or 0)
+    def loads(self) -> DataFrame:
+        """The loads applied so far: their ids with their audit rows."""
+        versions = self.commits.versions()
+        if not versions:
+            return self.ws.spark.createDataFrame([], COMMIT)
+        return self.ws.spark.read.schema(COMMIT).parquet(*[self.commits.version_path(v) for v in versions])
 
-    def _stage(self, batch: DataFrame) -> None:
-        self.ws.overwrite(self.staging_name, batch.select(
-            *self.spec.columns, F.col("load_ts").alias("ingestion_timestamp")))
+    def last_audit_id(self) -> int:
+        return int(self.loads().agg(F.max("audit_id")).first()[0] or 0)
 
-    # -- one load ------------------------------------------------------------
-    def load(self, batch: DataFrame, load_ts, load_id: int, audit_id: int | None = None) -> dict:
+    def load(self, batch: DataFrame, load_ts, load_id: int) -> dict:
         """Merge one batch (entity columns) at load time ``load_ts``.
 
         Returns the audit counts.  An empty batch is skipped: no staging
@@ -105,164 +124,95 @@ class HistoryLoader:
         written and the error re-raised; the previous snapshot stays current.
         """
         start = utc_now()
-        audit_id = audit_id if audit_id is not None else self.last_audit_id() + 1
+        rows = batch.select(*self.spec.columns).withColumns({
+            "load_ts": F.lit(load_ts).cast("timestamp_ntz"), "load_id": F.lit(load_id).cast("bigint")})
+        one = self.ws.spark.range(1).select(
+            F.lit(load_id).cast("bigint").alias("load_id"), F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"),
+            F.lit("loaded").alias("status"), F.lit(None).cast("string").alias("reason"),
+            F.lit(self.last_audit_id() + 1).cast("bigint").alias("audit_id"))
         try:
-            staged = batch.select(*self.spec.columns).withColumns({
-                "load_ts": F.lit(load_ts).cast("timestamp_ntz"),
-                "load_id": F.lit(load_id).cast("bigint")})
-            processed = staged.count()
-            if processed == 0:
+            if rows.isEmpty():
                 log.warning("empty batch for %s; nothing loaded", self.spec.table_name)
-                return {"records_processed": 0, "records_inserted": 0, "records_updated": 0}
-            self._stage(staged)
-            staged = self.ws.read(self.staging_name).withColumns({
-                "load_ts": F.col("ingestion_timestamp"), "load_id": F.lit(load_id).cast("bigint")})
-            result = replay(staged, self.spec, self.history())
-            self.snapshots.write(result.history, audit_id)
-            stats = result.load_stats.collect()
-            counts = {"records_processed": processed,
-                      "records_inserted": int(stats[0]["records_inserted"]) if stats else 0,
-                      "records_updated": int(stats[0]["records_updated"]) if stats else 0}
+                return dict.fromkeys(COUNTS, 0)
+            version = self._apply(rows, one, start)
         except Exception as exc:
-            self._write_audit(audit_row(self.ws.spark, audit_id, self.spec.table_name, 0, 0, 0,
-                                        start, "ERROR", str(exc) or type(exc).__name__))
+            failed = one.withColumns({"status": F.lit("failed"), "reason": F.lit(str(exc) or type(exc).__name__)})
+            self._commit(self._next_version(), failed, None, start)
             raise
-        self._write_audit(audit_row(self.ws.spark, audit_id, self.spec.table_name,
-                                    counts["records_processed"], counts["records_inserted"],
-                                    counts["records_updated"], start))
-        return counts
+        return self.commits.read(COMMIT, version).select(*COUNTS).first().asDict()
 
-    def record_failure(self, audit_id: int, message: str) -> None:
-        """Audit a load that failed before reaching the merge (bad file)."""
-        self._write_audit(audit_row(self.ws.spark, audit_id, self.spec.table_name, 0, 0, 0,
-                                    utc_now(), "ERROR", message))
-
-    def _write_audit(self, row: DataFrame) -> None:
-        try:
-            self.ws.append(AUDIT_TABLE, row)
-        except Exception:  # a failed audit write must not change the load's outcome
-            log.exception("could not write audit row for %s", self.spec.table_name)
-
-    # -- many loads in one pass ------------------------------------------------
-    def completed_loads(self) -> int:
-        """Position of the last completed load: a load is complete once audited."""
-        return self.last_audit_id()
-
-    def replay(self, rows: DataFrame, loads: DataFrame, max_loads: int | None = None) -> Replay | None:
-        """Apply an ordered sequence of loads, resuming after the last completed one.
+    def replay(self, rows: DataFrame, loads: DataFrame, max_loads: int | None = None) -> int | None:
+        """Apply the loads that the history doesn't hold yet, in one pass.
 
         ``rows``: entity columns plus load_ts and load_id, rows of loaded
         loads only.  ``loads``: one row per audited load -- load_id, load_ts,
-        status ('loaded' or 'failed') and reason.  A load's audit id is its
-        position in (load_ts, load_id) order.  Loads already audited are
-        skipped, the rest apply in one pass on top of the newest snapshot at
-        or before that point (so a run cut off after its snapshot but before
-        its audit rows is redone from the earlier snapshot), at most
-        ``max_loads`` of them.  The new snapshot's version is the audit id of
-        the last applied load; audit rows follow the snapshot.
+        status ('loaded' or 'failed') and reason.  Loads are told apart by
+        load_id and apply in (load_ts, load_id) order, at most ``max_loads`` of
+        them; one that arrives late applies after what is there.  Audit ids go on
+        from the last one.  Returns the new version, or None if nothing was left.
         """
         start = utc_now()
-        done = self.completed_loads()
-        indexed = dense_index(loads, ["load_ts", "load_id"], "audit_id")
-        todo = indexed.filter(F.col("audit_id") > done)
+        self.complete_audit()
+        left = loads.join(self.loads().select("load_id"), "load_id", "left_anti")
+        todo = dense_index(left, ["load_ts", "load_id"], "audit_id")
         if max_loads is not None:
-            todo = todo.filter(F.col("audit_id") <= done + max_loads)
-        todo = todo.checkpoint()
-        last = todo.agg(F.max(F.when(F.col("status") == "loaded", F.col("audit_id"))).alias("v"),
-                        F.max_by(F.when(F.col("status") == "loaded", F.col("load_id")),
-                                 F.when(F.col("status") == "loaded", F.col("audit_id"))).alias("id"),
-                        F.count(F.lit(1)).alias("n")).collect()[0]
-        if last["n"] == 0:
+            todo = todo.filter(F.col("audit_id") <= max_loads)
+        todo = todo.withColumn("audit_id", F.col("audit_id") + self.last_audit_id()).checkpoint()
+        if todo.isEmpty():
             return None
-        base = [v for v in self.snapshots.versions() if v <= done]
-        history = self.snapshots.read(self.history_schema, base[-1]) if base else None
-        batch = rows.join(todo.filter(F.col("status") == "loaded").select("load_id"),
-                          "load_id", "left_semi")
-        result = replay(batch, self.spec, history)
-        stats = result.load_stats
-        if last["v"] is not None:
-            self._stage(batch.filter(F.col("load_id") == F.lit(last["id"])))
-            self.snapshots.write(result.history, int(last["v"]))
-            stats = self._stats(batch, todo, int(last["v"]), stats)
-        self._write_audit(audit_rows(todo, stats, self.spec.table_name, start, utc_now()))
-        return result
-
-    def apply(self, rows: DataFrame, loads: DataFrame, marker: str | None = None) -> Replay | None:
-        """Apply newly arrived loads after everything already in the history.
-
-        Audit ids continue the audit table in (load_ts, load_id) order.  With
-        ``marker`` (for example a stream's micro-batch id), a marker folder is
-        written after the audit rows and a repeated call with the same marker
-        does nothing, so a re-executed micro-batch is applied once.
+        return self._apply(rows, todo, start)
+
+    def run_until_failure(self, rows: DataFrame, loads: DataFrame) -> None:
+        """Apply loads in order up to the first failing one; then raise :class:`LoadFailed`.
+
+        The loads before it stay in the history, it is audited, later ones are left out.
         """
-        marker_path = f"{self.ws.path('_applied')}/{marker}" if marker is not None else None
-        if marker_path is not None and self.ws.exists(f"{marker_path}/_SUCCESS"):
-            return None
-        start = utc_now()
-        done = self.completed_loads()
-        indexed = dense_index(loads, ["load_ts", "load_id"], "_pos")
-        todo = indexed.withColumn("audit_id", F.col("_pos") + F.lit(done)).drop("_pos").checkpoint()
-        if todo.isEmpty():
-            result = None
-        else:
-            last = todo.filter(F.col("status") == "loaded").agg(
-                F.max("audit_id").alias("v"), F.max_by("load_id", "audit_id").alias("id")).collect()[0]
-            base = [v for v in self.snapshots.versions() if v <= done]
-            history = self.snapshots.read(self.history_schema, base[-1]) if base else None
-            batch = rows.join(todo.filter(F.col("status") == "loaded").select("load_id"),
-                              "load_id", "left_semi")
-            result = replay(batch, self.spec, history)
+        place = F.struct("load_ts", "load_id")
+        stop = loads.where("status = 'failed'").orderBy("load_ts", "load_id").first()
+        kept = loads if stop is None else loads.where(
+            place <= F.struct(F.lit(stop.load_ts).cast("timestamp_ntz").alias("load_ts"), F.lit(stop.load_id).alias("load_id")))
+        self.replay(rows, kept)
+        if stop is not None:
+            raise LoadFailed(f"load {stop.load_id} into {self.spec.table_name} failed: {stop.reason}")
+
+    def complete_audit(self) -> None:
+        """Add the audit rows that committed loads lack."""
+        known = self.audit().where(F.col("table_name") == self.spec.table_name).select("audit_id")
+        owed = self.loads().join(known, "audit_id", "left_anti").select(*AUDIT.names)
+        try:
+            if not owed.isEmpty():
+                self.ws.append(AUDIT_TABLE, owed)
+        except Exception:  # a failed audit write must not change the loads' outcome
+            log.exception("could not write audit rows for %s", self.spec.table_name)
+
+    def _next_version(self) -> int:
+        return max(self.snapshots.highest(), self.commits.highest()) + 1
+
+    def _apply(self, rows: DataFrame, todo: DataFrame, start: dt.datetime) -> int:
+        version, stats = self._next_version(), None
+        last = todo.where("status = 'loaded'").agg(F.max_by("load_id", "audit_id")).first()[0]
+        if last is not None:
+            # The typed rows are written once; staging, merge and counts read them from there.
+            runs = self.ws.snapshots(f"{self.staging_name}_runs")
+            batch = rows.join(todo.where("status = 'loaded'").select("load_id"), "load_id", "left_semi").select(
+                *self.spec.columns, "load_ts", "load_id")
+            staged = runs.highest() + 1
+            runs.write(batch, staged, partition=None)
+            batch = runs.read(batch.schema, staged)
+            self.ws.overwrite(self.staging_name, batch.where(F.col("load_id") == last).select(
+                *self.spec.columns, F.col("load_ts").alias("ingestion_timestamp")))
+            result = replay(batch, self.spec, self.history() if self.version() is not None else None)
+            self.snapshots.write(result.history, version)
             stats = result.load_stats
-            if last["v"] is not None:
-                self._stage(batch.filter(F.col("load_id") == F.lit(last["id"])))
-                self.snapshots.write(result.history, int(last["v"]))
-                stats = self._stats(batch, todo, int(last["v"]), stats)
-            self._write_audit(audit_rows(todo, stats, self.spec.table_name, start, utc_now()))
-        if marker_path is not None:
-            self.ws.spark.createDataFrame([(str(marker),)], "marker string").write.mode(
-                "overwrite").json(marker_path)
-        return result
-
-    def _stats(self, batch: DataFrame, todo: DataFrame, version: int, fallback: DataFrame) -> DataFrame:
-        """Audit counts from the committed snapshot when load times are unique."""
-        loaded = todo.filter(F.col("status") == "loaded")
-        times = loaded.agg(F.count(F.lit(1)).alias("n"),
-                           F.count_distinct("load_ts").alias("d")).collect()[0]
-        if times["n"] != times["d"]:
-            return fallback
-        written = self.snapshots.read(self.history_schema, version)
-        return snapshot_load_stats(written, batch, loaded)
-
-    def replay_to_end(self, rows: DataFrame, loads: DataFrame, max_loads: int | None = None) -> int:
-        """Keep resuming until every load is complete; returns the number of runs."""
-        runs = 0
-        while self.replay(rows, loads, max_loads) is not None:
-            runs += 1
-        return runs
-
-
-def snapshot_load_stats(history: DataFrame, rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """Per-load counts read back from a written history instead of recomputed.
-
-    A load at time T inserted the rows with ingestion_timestamp = T and
-    closed the earlier rows with valid_to = T.  Only valid when no two
-    loads share a load time.
-    """
-    inserted = history.groupBy(F.col("ingestion_timestamp").alias("load_ts")).agg(
-        F.count(F.lit(1)).alias("records_inserted"))
-    closed = history.filter(F.col("valid_to") > F.col("ingestion_timestamp")).groupBy(
-        F.col("valid_to").alias("load_ts")).agg(F.count(F.lit(1)).alias("records_updated"))
-    processed = rows.groupBy("load_id").agg(F.count(F.lit(1)).alias("records_processed"))
-    return (loads.select("load_id", "load_ts")
-            .join(processed, "load_id", "left")
-            .join(inserted, "load_ts", "left")
-            .join(closed, "load_ts", "left")
-            .select("load_id",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                      for c in ["records_processed", "records_inserted", "records_updated"]]))
-
-
-def _staging_schema(spec: HistorySpec):
-    from pyspark.sql import types as T
-    return T.StructType(spec.schema.fields
-                        + [T.StructField("ingestion_timestamp", T.TimestampNTZType())])
+        self._commit(version, todo, stats, start)
+        return version
+
+    def _commit(self, version: int, todo: DataFrame, stats: DataFrame | None, start: dt.datetime) -> None:
+        if stats is None:
+            stats = todo.select("load_id", *[F.lit(0).cast("bigint").alias(c) for c in COUNTS])
+        self.commits.write(audit_rows(todo, stats, self.spec.table_name, start, utc_now()), version, partition=None)
+        self.complete_audit()
+
+
+def _staging_schema(spec: HistorySpec) -> T.StructType:
+    return T.StructType([*spec.schema.fields, T.StructField("ingestion_timestamp", T.TimestampNTZType())])

@@ -4,28 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.schemas import AUDIT
-
-AUDIT_COLUMNS = AUDIT.names
-
 
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def audit_row(spark: SparkSession, audit_id: int, table_name: str, records_processed: int,
-              records_inserted: int, records_updated: int, start_time: dt.datetime,
-              status: str = "SUCCESS", error_message: str | None = None) -> DataFrame:
-    """One audit row for a single load, stamped with the current time as end_time."""
-    end = utc_now()
-    return spark.createDataFrame(
-        [(audit_id, table_name, "MERGE", records_processed, records_inserted,
-          records_updated, start_time, max(end, start_time), status, error_message)], AUDIT)
-
-
 def audit_rows(loads: DataFrame, stats: DataFrame, table_name: str,
                start_time: dt.datetime, end_time: dt.datetime) -> DataFrame:
     """Audit rows for many loads applied in one pass.
@@ -34,6 +20,7 @@ def audit_rows(loads: DataFrame, stats: DataFrame, table_name: str,
     ``stats``: load_id with records_processed, records_inserted and
     records_updated (from the merge).  Failed loads get zero counts and an
     error message; start and end are the wall-clock bounds of the run.
+    ``load_id`` follows the audit columns.
     """
     j = loads.join(stats, "load_id", "left")
     ok = F.col("status") == "loaded"
@@ -50,4 +37,5 @@ def audit_rows(loads: DataFrame, stats: DataFrame, table_name: str,
         F.when(ok, "SUCCESS").otherwise("ERROR").alias("status"),
         F.when(~ok, F.concat(F.lit("load failed: "), F.coalesce("reason", F.lit("error"))))
         .alias("error_message"),
+        "load_id",
     )

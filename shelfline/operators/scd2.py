@@ -41,6 +41,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -258,9 +259,9 @@ def _classify_strict(winners: DataFrame, spec: HistorySpec) -> DataFrame:
     """The strict change test, walked per key in load order.
 
     Winners are already hash-partitioned by key; sorting within partitions
-    by key and load order lets one pandas call per partition walk every key
+    by key and load order lets one call per partition walk every key
     in sequence, carrying the state across Arrow batches and resetting it at
-    each key boundary.  No per-key Python call and no extra shuffle.
+    each key boundary.  There is no Python call for each key.
     """
     keys, tracked = spec.keys, spec.tracked
     out_schema = T.StructType(winners.schema.fields + [T.StructField("_class", T.StringType())])
@@ -269,14 +270,11 @@ def _classify_strict(winners: DataFrame, spec: HistorySpec) -> DataFrame:
 
     def walk(batches):
         last_key, state = object(), None
-        for pdf in batches:
-            key_rows = pdf[keys].astype(object).where(pdf[keys].notna(), None)
-            key_tuples = list(key_rows.itertuples(index=False, name=None))
-            values = list(pdf[tracked].astype(object).where(pdf[tracked].notna(), None)
-                          .itertuples(index=False, name=None))
-            inits = pdf["_init"].tolist()
+        for batch in batches:
+            rows = zip(*(batch.column(k).to_pylist() for k in keys))
+            values = zip(*(batch.column(c).to_pylist() for c in tracked))
             classes = []
-            for key, vals, is_init in zip(key_tuples, values, inits):
+            for key, vals, is_init in zip(rows, values, batch.column("_init").to_pylist()):
                 if key != last_key:
                     last_key, state = key, vals
                     classes.append("init" if is_init else "new")
@@ -286,9 +284,10 @@ def _classify_strict(winners: DataFrame, spec: HistorySpec) -> DataFrame:
                 if change:
                     state = vals
                 classes.append("changed" if change else "unchanged")
-            yield pdf.assign(_class=classes)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(classes, pa.string())],
+                                             [*batch.schema.names, "_class"])
 
-    return ordered.mapInPandas(walk, out_schema)
+    return ordered.mapInArrow(walk, out_schema)
 
 
 def history_at_load(history: DataFrame, load_ts) -> DataFrame:

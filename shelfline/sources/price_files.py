@@ -68,8 +68,10 @@ def price_batches(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFr
     return rows, status
 
 
+# ``surplus`` is a fifth cell.  No valid file has one: it is added to the header,
+# or to the line's quantity, and so fails the file.
 CSV_CELLS = T.StructType([T.StructField(n, T.StringType())
-                          for n in ["manufacturer", "sku", "price", "quantity"]])
+                          for n in ["manufacturer", "sku", "price", "quantity", "surplus"]])
 
 
 def read_price_csv(spark: SparkSession, paths: list[str] | str) -> tuple[DataFrame, DataFrame]:
@@ -100,5 +102,7 @@ def _split_header(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "file_path", (F.col("_n") - 1).cast("int").alias("line_no"),
         F.coalesce(F.col("manufacturer"), F.lit("")).alias("manufacturer"),
         F.coalesce(F.col("sku"), F.lit("")).alias("sku"),
-        F.col("price"), F.col("quantity"))
+        F.col("price"),
+        F.when(F.col("surplus").isNull(), F.col("quantity"))
+        .otherwise(F.concat_ws(",", F.coalesce("quantity", F.lit("")), "surplus")).alias("quantity"))
     return headers, lines

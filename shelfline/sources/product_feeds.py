@@ -7,6 +7,12 @@ paths produce the same element columns, so validation and typing are shared.
 
 from __future__ import annotations
 
+import itertools
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +59,13 @@ def parse_records(records: DataFrame) -> DataFrame:
     columns.  A feed file is valid JSON exactly when all of its elements are,
     since the file is the elements joined by commas inside brackets.
     """
-    parsed = records.select("record_id", "feed_id", "position",
-                            parse_record(F.col("record")).alias("doc"))
-    parsed = parsed.withColumn("json_ok", F.col("doc").isNotNull())
-    return with_element_columns(parsed, "doc")
+    return parse_elements(records, ["record_id", "feed_id", "position"])
+
+
+def parse_elements(records: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse each ``record``; return the columns to keep, ``json_ok`` and the element columns."""
+    parsed = records.select(*keep, parse_record(F.col("record")).alias("doc"))
+    return with_element_columns(parsed.withColumn("json_ok", F.col("doc").isNotNull()), "doc")
 
 
 def feed_status(feeds: DataFrame, elements: DataFrame) -> DataFrame:
@@ -115,32 +124,55 @@ def dropped_records(feeds: DataFrame, records: DataFrame) -> DataFrame:
             .select("record_id", "feed_id", "position", "missing"))
 
 
+def array_elements(text: str) -> Iterator[str | None]:
+    """The texts of a JSON array's elements, one after the other; None where it is malformed."""
+    decoder, space = json.JSONDecoder(), re.compile(r"[ \t\r\n]*")
+    at = space.match(text).end()
+    if text[at:at + 1] != "[":
+        yield None
+        return
+    at = space.match(text, at + 1).end()
+    more = text[at:at + 1] != "]"
+    while more:
+        start = at
+        try:
+            _, at = decoder.raw_decode(text, start)
+        except ValueError:
+            yield None
+            return
+        yield text[start:at]
+        at = space.match(text, at).end()
+        more = text[at:at + 1] == ","
+        if more:
+            at = space.match(text, at + 1).end()
+    if text[at:at + 1] != "]" or space.match(text, at + 1).end() < len(text):
+        yield None
+
+
+def split_feed_files(files: DataFrame) -> DataFrame:
+    """Split whole files (``file_path``, ``value``) into ``position`` and ``record``.
+
+    Elements leave the task in batches, so only a file's text is held at once.  A
+    malformed file ends in a row with a NULL record.  An empty array gives no row.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, text in zip(batch.column("file_path"), batch.column("value")):
+                elements = enumerate(array_elements(text.as_py() or ""))
+                while part := list(itertools.islice(elements, 1000)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([path.as_py()] * len(part)), pa.array([i for i, _ in part], pa.int32()),
+                         pa.array([record for _, record in part], pa.string())], ["file_path", "position", "record"])
+
+    return files.select("file_path", "value").mapInArrow(run, "file_path string, position int, record string")
+
+
 def read_feed_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read product feed files (each one JSON array) into element rows.
 
     Returns file_path, position, json_ok and the element columns; a file
-    that is not valid JSON yields one row with ``json_ok`` false.  Each file
-    is parsed by one task, so parallelism comes from the number of files.
+    that is not valid JSON has a row with ``json_ok`` false.  Each file
+    is split by one task, so parallelism comes from the number of files.
     """
-    files = (spark.read.text(paths, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_path"),
-                     parse_record(F.col("value")).alias("doc")))
-    return explode_feed_documents(files)
-
-
-def explode_feed_documents(files: DataFrame) -> DataFrame:
-    """Explode parsed feed documents (file_path, doc) into element rows."""
-    array = F.try_variant_get(F.col("doc"), "$", "array<variant>")
-    is_array = array.isNotNull()
-    ok = files.filter(F.col("doc").isNotNull() & is_array)
-    elements = ok.select("file_path", F.posexplode(array).alias("pos", "value"))
-    elements = with_element_columns(elements.select(
-        "file_path", F.col("pos").cast("int").alias("position"),
-        F.lit(True).alias("json_ok"), "value"), "value")
-    bad = files.filter(F.col("doc").isNull() | ~is_array).select(
-        "file_path", F.lit(None).cast("int").alias("position"), F.lit(False).alias("json_ok"),
-        *[F.lit(None).cast(t).alias(n) for n, t in [
-            ("complete", "boolean"), ("missing", "array<string>"), ("manufacturer", "string"),
-            ("sku", "string"), ("category", "string"), ("title", "string"),
-            ("details", "string"), ("updated_on", "timestamp_ntz"), ("ts_ok", "boolean")]])
-    return elements.unionByName(bad)
+    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    return parse_elements(split_feed_files(files), ["file_path", "position"])

@@ -4,7 +4,7 @@ Files land in a folder; a file-source stream picks them up oldest first and
 ``foreachBatch`` runs the same batch logic as the one-off loads on each
 micro-batch.  The stream's checkpoint records which files were processed,
 and every micro-batch write is idempotent (raw rows go to a folder named by
-the batch id, history loads carry a marker), so restarting the stream any
+the batch id, a history skips loads that it holds), so restarting the stream any
 number of times neither repeats nor skips a file.
 
 A file's delivery metadata (feed id or price file id, delivered_at, and for
@@ -18,14 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.functions.json_fields import parse_record
 from shelfline.jobs import HistoryLoader
 from shelfline.operators.scd2 import PRICES, PRODUCTS
 from shelfline.schemas import RAW_PRICES, RAW_PRODUCTS
 from shelfline.sources.price_files import (CSV_CELLS, _split_header, file_status, price_batches)
-from shelfline.sources.product_feeds import RAW_COLUMNS, explode_feed_documents, feed_status
+from shelfline.sources.product_feeds import RAW_COLUMNS, feed_status, parse_elements, split_feed_files
 from shelfline.tables import Workspace
 
+# A file is read however much older it is than the newest one.
+MAX_FILE_AGE = "36500d"
+
+
 def file_key() -> F.Column:
     """A file's base name without extension, the key into the manifest."""
     return F.regexp_extract(F.col("file_path"), r"([^/]+?)(\.[^./]*)?$", 1)
@@ -33,22 +36,21 @@ def file_key() -> F.Column:
 
 def _feed_file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     return (spark.readStream.format("text").option("wholetext", True)
-            .option("maxFilesPerTrigger", files_per_batch).load(folder)
+            .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).load(folder)
             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
 
 
 def _price_file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     return (spark.readStream.schema(CSV_CELLS)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE)
             .csv(folder, header=False, multiLine=True, escape='"', quote='"')
             .select(F.col("_metadata.file_path").alias("file_path"), *CSV_CELLS.names))
 
 
 def product_rows_of_batch(batch: DataFrame, manifest: DataFrame):
     """Rows and feed status of the feed files in one micro-batch."""
-    docs = batch.select("file_path", parse_record(F.col("value")).alias("doc"))
-    elements = explode_feed_documents(docs).withColumn("file_key", file_key())
-    feeds = manifest.join(elements.select("file_key").distinct(), "file_key", "left_semi")
+    elements = parse_elements(split_feed_files(batch), ["file_path", "position"]).withColumn("file_key", file_key())
+    feeds = manifest.join(batch.select(file_key().alias("file_key")), "file_key", "left_semi")
     elements = elements.join(manifest.select("file_key", "feed_id"), "file_key")
     status = feed_status(feeds.select("feed_id", "file_name", "delivered_at"), elements)
     loaded = status.filter(F.col("status") == "loaded").select("feed_id", "delivered_at")
@@ -127,7 +129,7 @@ def stream_product_history(spark: SparkSession, folder: str, manifest: DataFrame
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows, loads = product_rows_of_batch(batch, manifest)
-        loader.apply(rows, loads, marker=f"batch-{batch_id:012d}")
+        loader.replay(rows, loads)
 
     return _start(_feed_file_stream(spark, folder, files_per_batch), handle, checkpoint,
                   available_now)
@@ -141,7 +143,7 @@ def stream_price_history(spark: SparkSession, folder: str, manifest: DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows, loads = price_rows_of_batch(batch, manifest)
-        loader.apply(rows, loads, marker=f"batch-{batch_id:012d}")
+        loader.replay(rows, loads)
 
     return _start(_price_file_stream(spark, folder, files_per_batch), handle, checkpoint,
                   available_now)

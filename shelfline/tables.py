@@ -85,6 +85,11 @@ class SnapshotTable:
         v = self.versions()
         return v[-1] if v else None
 
+    def highest(self) -> int:
+        """The highest version that was ever begun, committed or not; 0 if none."""
+        return max((int(d[len(SNAPSHOT_PREFIX):]) for d in self.ws.list_dirs(self.base)
+                    if d.startswith(SNAPSHOT_PREFIX)), default=0)
+
     def version_path(self, version: int) -> str:
         return f"{self.base}/{SNAPSHOT_PREFIX}{version:012d}"
 
@@ -95,10 +100,11 @@ class SnapshotTable:
             return self.ws.spark.createDataFrame([], schema)
         return self.ws.spark.read.schema(schema).parquet(self.version_path(version))
 
-    def write(self, df: DataFrame, version: int) -> None:
+    def write(self, df: DataFrame, version: int, partition: str | None = "is_current") -> None:
         """Write ``df`` as snapshot ``version``; visible only once committed.
 
-        Partitioned by ``is_current`` so a load's read of current rows
-        prunes the closed versions at the scan.
+        A version is never written twice.  Histories are partitioned by
+        ``is_current``, so a load's read of current rows prunes the closed ones.
         """
-        df.write.mode("overwrite").partitionBy("is_current").parquet(self.version_path(version))
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(partition) if partition else writer).parquet(self.version_path(version))

@@ -13,6 +13,7 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (SparkSession.builder.master("local[4]")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")

@@ -34,8 +34,9 @@ _STATE_SETTINGS = {
 }
 
 
-# The smallest key, with the place of its content; null keys come last.
-_FIRST = F.min(F.struct(F.col("key").isNull().alias("unnamed"), F.col("key"), F.col("_place")))
+def _first() -> Column:
+    """The smallest key, with the place of its content; null keys come last."""
+    return F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "_place")).alias("first")
 
 
 def normalised(text: str) -> Column:
@@ -77,7 +78,7 @@ def first_seen(arrivals: DataFrame, checkpoint: str) -> DataFrame:
     Starting again with the same checkpoint takes up only what has arrived since.
     """
     spark = arrivals.sparkSession
-    kept = arrivals.groupBy("digest").agg(_FIRST.alias("first"), F.count("*").alias("copies"))
+    kept = arrivals.groupBy("digest").agg(_first(), F.count("*").alias("copies"))
     with _settings(spark, _STATE_SETTINGS):
         kept.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint).trigger(
             availableNow=True).start().awaitTermination()
@@ -105,7 +106,7 @@ def _decisions(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame
         return arrivals.join(seen, "digest")
     # Different texts share a digest: group those by their bytes.
     shared = stage(content.join(differing, "digest", "left_semi"), "collisions")
-    groups = shared.groupBy("content").agg(_FIRST.alias("first"), F.count("*").alias("copies"))
+    groups = shared.groupBy("content").agg(_first(), F.count("*").alias("copies"))
     settled = shared.join(groups, "content").select("digest", "key", "_place", "first", "copies")
     return arrivals.join(differing, "digest", "left_anti").join(seen, "digest").unionByName(settled)
 

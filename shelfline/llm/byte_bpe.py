@@ -34,7 +34,7 @@ LONG_PIECE = 64
 # so that the engine never holds more than these steps' rows.
 STEPS = 24
 # The piece codes a worker keeps between batches, emptied when full.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 200_000
 
 _LETTER, _NUMBER, _BLANK = 1, 2, 3
 # White space in Unicode's sense.
@@ -246,7 +246,7 @@ def encode(docs: DataFrame, rank_file: bytes, key: str = "doc_id", text: str = "
     """Token ids of every whole text: ``key`` and ``token_ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_file)
-        for batch in chunks(batches, text):
+        for batch in chunks(batches, text, 1_000_000):
             ids = codec.encode(text_column(batch, text)).cast(pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(key), ids], [key, "token_ids"])
 

@@ -33,6 +33,8 @@ LONG_PIECE = 64
 # Steps of one recursive query; a piece that needs more starts another query,
 # so that the engine never holds more than these steps' rows.
 STEPS = 24
+# New pieces that one query encodes; this bounds the engine's working memory.
+PIECES_PER_QUERY = 10_000
 # The piece codes a worker keeps between batches, emptied when full.
 KEPT_PIECES = 200_000
 
@@ -217,7 +219,9 @@ class Codec:
         names = coded.dictionary.to_pylist()
         if len(self.codes) > KEPT_PIECES:
             self.codes.clear()
-        self.learn([name for name in names if name not in self.codes])
+        new = [name for name in names if name not in self.codes]
+        for start in range(0, len(new), PIECES_PER_QUERY):
+            self.learn(new[start:start + PIECES_PER_QUERY])
         lists = [self.codes[name] for name in names]
         offsets = np.cumsum([0, *map(len, lists)]) // 4
         ids = pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(lists), np.int32))

@@ -50,7 +50,10 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str,
            max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that each holds about ``max_bytes`` of text; one row at least."""
+    """Slice batches so that each holds about ``max_bytes`` of text; one row at least.
+
+    After the last one, memory that the worker keeps for reuse goes back to the system.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -61,6 +64,7 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str,
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.operators.audit import audit_rows, utc_now
+from shelfline.operators.history_views import rolled_back
 from shelfline.operators.report import summary_report
 from shelfline.operators.scd2 import HistorySpec, empty_history, replay
 from shelfline.operators.sequence import dense_index
 from shelfline.schemas import AUDIT, RAW_PRICES, RAW_PRODUCTS, REPORT
-from shelfline.tables import Workspace
+from shelfline.tables import SnapshotTable, Workspace
 
 log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "etl_audit_log"
 COUNTS = ["records_processed", "records_inserted", "records_updated"]
-# What a run commits: audit rows with the ids of their loads.
-COMMIT = T.StructType([*AUDIT.fields, T.StructField("load_id", T.LongType())])
+# What a run commits: audit rows with the ids and times of their loads.
+COMMIT = T.StructType([*AUDIT.fields, T.StructField("load_id", T.LongType()),
+                       T.StructField("load_ts", T.TimestampNTZType())])
 
 
 class BatchLoader:
@@ -88,6 +90,7 @@ class HistoryLoader:
         self.staging_name = staging_name
         self.snapshots = ws.snapshots(spec.table_name)
         self.commits = ws.snapshots(f"{spec.table_name}_loads")
+        self.undone = ws.snapshots(f"{spec.table_name}_undone")
         self.history_schema = empty_history(ws.spark, spec).schema
         ws.ensure(staging_name, _staging_schema(spec))
         ws.ensure(AUDIT_TABLE, AUDIT)
@@ -107,14 +110,22 @@ class HistoryLoader:
         return self.ws.read(AUDIT_TABLE, AUDIT)
 
     def loads(self) -> DataFrame:
-        """The loads applied so far: their ids with their audit rows."""
-        versions = self.commits.versions()
+        """The loads that the history holds: their ids with their audit rows."""
+        committed = set(self.commits.versions())
+        undone = self._listed(self.undone, [v for v in self.undone.versions() if v in committed])
+        return self._all_loads().join(undone.select("audit_id"), "audit_id", "left_anti").select(*COMMIT.names)
+
+    def _all_loads(self) -> DataFrame:
+        """Every load ever applied, those undone since included."""
+        return self._listed(self.commits, self.commits.versions())
+
+    def _listed(self, table: SnapshotTable, versions: list[int]) -> DataFrame:
         if not versions:
             return self.ws.spark.createDataFrame([], COMMIT)
-        return self.ws.spark.read.schema(COMMIT).parquet(*[self.commits.version_path(v) for v in versions])
+        return self.ws.spark.read.schema(COMMIT).parquet(*[table.version_path(v) for v in versions])
 
     def last_audit_id(self) -> int:
-        return int(self.loads().agg(F.max("audit_id")).first()[0] or 0)
+        return int(self._all_loads().agg(F.max("audit_id")).first()[0] or 0)
 
     def load(self, batch: DataFrame, load_ts, load_id: int) -> dict:
         """Merge one batch (entity columns) at load time ``load_ts``.
@@ -175,10 +186,23 @@ class HistoryLoader:
         if stop is not None:
             raise LoadFailed(f"load {stop.load_id} into {self.spec.table_name} failed: {stop.reason}")
 
+    def restore(self, moment: str | dt.datetime) -> int:
+        """Roll the history back to what the loads up to ``moment`` left; return the new version.
+
+        Later loads count as not applied, so :meth:`replay` can take them up again;
+        their audit rows stay.  The loads must have been applied in order of their times.
+        """
+        version = self._next_version()
+        self.snapshots.write(rolled_back(self.history(), moment), version)
+        later = self.loads().where(F.col("load_ts") > F.lit(moment).cast("timestamp_ntz"))
+        self.undone.write(later, version, partition=None)
+        self.commits.write(self.ws.spark.createDataFrame([], COMMIT), version, partition=None)
+        return version
+
     def complete_audit(self) -> None:
         """Add the audit rows that committed loads lack."""
         known = self.audit().where(F.col("table_name") == self.spec.table_name).select("audit_id")
-        owed = self.loads().join(known, "audit_id", "left_anti").select(*AUDIT.names)
+        owed = self._all_loads().join(known, "audit_id", "left_anti").select(*AUDIT.names)
         try:
             if not owed.isEmpty():
                 self.ws.append(AUDIT_TABLE, owed)
@@ -186,7 +210,7 @@ class HistoryLoader:
             log.exception("could not write audit rows for %s", self.spec.table_name)
 
     def _next_version(self) -> int:
-        return max(self.snapshots.highest(), self.commits.highest()) + 1
+        return max(self.snapshots.highest(), self.commits.highest(), self.undone.highest()) + 1
 
     def _apply(self, rows: DataFrame, todo: DataFrame, start: dt.datetime) -> int:
         version, stats = self._next_version(), None

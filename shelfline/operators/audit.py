@@ -20,7 +20,7 @@ def audit_rows(loads: DataFrame, stats: DataFrame, table_name: str,
     ``stats``: load_id with records_processed, records_inserted and
     records_updated (from the merge).  Failed loads get zero counts and an
     error message; start and end are the wall-clock bounds of the run.
-    ``load_id`` follows the audit columns.
+    ``load_id`` and ``load_ts`` follow the audit columns.
     """
     j = loads.join(stats, "load_id", "left")
     ok = F.col("status") == "loaded"
@@ -37,5 +37,5 @@ def audit_rows(loads: DataFrame, stats: DataFrame, table_name: str,
         F.when(ok, "SUCCESS").otherwise("ERROR").alias("status"),
         F.when(~ok, F.concat(F.lit("load failed: "), F.coalesce("reason", F.lit("error"))))
         .alias("error_message"),
-        "load_id",
+        "load_id", "load_ts",
     )

@@ -107,3 +107,14 @@ def integrity_problems(history: DataFrame, spec: HistorySpec) -> DataFrame:
                   ["current_count", "flag", "order", "overlap", "gap"]]),
         lambda p: p.isNotNull())
     return per_key.select(*keys, F.explode(problems).alias("problem"))
+
+
+def rolled_back(history: DataFrame, moment) -> DataFrame:
+    """The history as the loads up to a moment left it.
+
+    Versions of later loads are gone, and those that later loads closed are open again.
+    """
+    at = F.lit(moment).cast("timestamp_ntz")
+    valid_to = F.when(F.col("valid_to") <= at, F.col("valid_to"))
+    return history.where(F.col("ingestion_timestamp") <= at).withColumns(
+        {"valid_to": valid_to, "is_current": valid_to.isNull()})

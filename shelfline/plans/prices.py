@@ -141,6 +141,44 @@ def multi_distributor_incremental(spark: SparkSession, data_dir: str) -> DataFra
     return _history_job(spark, run_rows, loads).history().select(*PRICES.history_columns)
 
 
+def run_report(files: DataFrame) -> DataFrame:
+    """One row for each UTC day: what its run loaded, where it stopped and what it left out.
+
+    ``files`` has every price file with the ``outcome`` and ``records_processed`` of
+    its audited load, NULL where there was none.
+    """
+    place = F.struct("delivered_at", "price_file_id")
+    runs = files.groupBy(F.to_date("delivered_at").alias("run_date")).agg(
+        F.count("*").alias("files"),
+        F.count_if(F.col("outcome") == "SUCCESS").alias("loaded"),
+        F.min(F.when(F.col("outcome") == "ERROR", place)).alias("stop"),
+        F.sort_array(F.collect_list(F.when(F.col("outcome").isNull(), place))).alias("idle"),
+        F.coalesce(F.sum("records_processed"), F.lit(0)).cast("bigint").alias("records_processed"))
+    left_out = F.filter("idle", lambda file: F.coalesce(file > F.col("stop"), F.lit(False)))
+    return runs.withColumn("left_out", left_out).select(
+        "run_date", "files", "loaded", (F.size("idle") - F.size("left_out")).cast("bigint").alias("skipped"),
+        F.when(F.col("stop").isNull(), "SUCCESS").otherwise("ERROR").alias("status"),
+        F.col("stop.price_file_id").alias("failed_file_id"),
+        F.col("left_out.price_file_id").alias("not_attempted"), "records_processed")
+
+
+def daily_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each day's price loads up to the first failing file, and report on every run."""
+    rows, status, _ = price_loads(spark, data_dir)
+    run_rows, loads = daily_runs(rows, status)
+    done = _history_job(spark, run_rows, loads).loads().select(
+        F.col("load_id").alias("price_file_id"), F.col("status").alias("outcome"), "records_processed")
+    return run_report(status.select("price_file_id", "delivered_at").join(done, "price_file_id", "left"))
+
+
+def restore_price_history(spark: SparkSession, data_dir: str, moment: str = DEFAULT_AS_OF) -> DataFrame:
+    """Load every price file, then roll price history back to what the files up to a moment left."""
+    rows, _, loads = price_loads(spark, data_dir)
+    loader = _history_job(spark, rows, loads)
+    loader.restore(moment)
+    return loader.history().select(*PRICES.history_columns)
+
+
 def backfill_from_raw(raw_prices: DataFrame) -> DataFrame:
     """Tag raw price rows with loads: one load per (distributor, updated_on)."""
     return raw_prices.withColumns({

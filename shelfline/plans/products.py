@@ -106,6 +106,39 @@ def product_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return hv.key_violations(_history(spark, data_dir).history, PRODUCTS)
 
 
+def restore_product_history(spark: SparkSession, data_dir: str, moment: str = DEFAULT_AS_OF) -> DataFrame:
+    """Load every feed, then roll product history back to what the feeds up to a moment left."""
+    loader = _history_job(spark, data_dir)
+    loader.restore(moment)
+    return loader.history().select(*PRODUCTS.history_columns)
+
+
+def history_by_source_time(raw: DataFrame) -> DataFrame:
+    """One version for each key and source time, each valid until the key's next one.
+
+    Of rows that share both, the one with the greatest category, title and details
+    counts, NULL lowest.  The order in which rows arrived makes no difference.
+    """
+    content = ["category", "title", "details"]
+    versions = raw.groupBy(*PRODUCT_KEYS, "updated_on").agg(F.max(F.struct(*content)).alias("_row"))
+    after = F.lead("updated_on").over(Window.partitionBy(*PRODUCT_KEYS).orderBy("updated_on"))
+    return (versions.withColumn("valid_to", after)
+            .select(*PRODUCT_KEYS, *[F.col("_row")[c].alias(c) for c in content], "updated_on",
+                    F.col("updated_on").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")))
+
+
+def backfill_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild product history by source time from the raw products table."""
+    rows, _, _ = product_loads(spark, data_dir)
+    ws = fresh_workspace(spark, "backfill")
+    raw = BatchLoader(ws)
+    raw.append_products(rows)
+    history = history_by_source_time(raw.raw_products())
+    snaps = ws.snapshots(PRODUCTS.table_name)
+    snaps.write(history, 1)
+    return snaps.read(history.schema).select(*history.columns)
+
+
 def resume_product_loads(spark: SparkSession, data_dir: str, loads_per_run: int = 4) -> DataFrame:
     """Product history replay run as a series of restarts.
 

@@ -9,6 +9,10 @@ document in question.
 A null in any evidence column leaves that evidence out.  A text without letters has
 no text evidence: its language is null and it is not accepted.  Repeated rows are
 judged alike.
+
+Every label that occurs is a language.  One with few texts leans on the trigrams of
+all.  Without any labelled text there is nothing to judge by: the declared language
+stands, and all texts with letters are accepted.
 """
 
 from __future__ import annotations
@@ -28,8 +32,6 @@ from shelfline.llm.text_arrays import chunks, string_bytes, text_column
 FEATURES = 1 << 16
 # Training reads about so many labelled texts of each language, chosen by hash.
 SAMPLE_PER_LANGUAGE = 2000
-# A label needs so many texts to count as a language.
-LEAST_TEXTS = 20
 # How often a declared language is right.
 DECLARED_RIGHT = 0.9
 # Neighbouring trigrams overlap, so their evidence counts for less.
@@ -63,7 +65,7 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", sample: int
     """Fit trigram probabilities on a bounded sample of labelled texts."""
     named = docs.select(F.lower(F.col(label).cast("string")).alias("label"), F.col(text).cast("string").alias("text")).where(
         "label IS NOT NULL AND text IS NOT NULL")
-    sizes = named.groupBy("label").count().where(F.col("count") >= LEAST_TEXTS)
+    sizes = stage(named.groupBy("label").count(), "labels")
     share = F.lit(float(sample)) / F.col("count")
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     chosen = named.join(F.broadcast(sizes), "label").where(drawn < share).select("label", "text")
@@ -80,11 +82,20 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", sample: int
     # At most FEATURES rows for each language come back.
     counts = chosen.mapInArrow(run, "label string, feature long, n long").groupBy("label", "feature").agg(
         F.sum("n").alias("n")).toArrow()
-    languages = sorted(set(counts["label"].to_pylist()))
-    table = np.full((FEATURES, max(1, len(languages))), 0.5)
+    languages = sorted(row.label for row in sizes.select("label").collect())
+    table = np.zeros((FEATURES, max(1, len(languages))), np.float32)
     if languages:
-        table[counts["feature"].to_numpy(), np.searchsorted(languages, counts["label"].to_pylist())] += counts["n"].to_numpy()
-    return Model(languages, np.log(table / table.sum(0)).astype(np.float32))
+        table[counts["feature"].to_numpy(), np.searchsorted(languages, counts["label"].to_pylist())] = counts["n"].to_numpy()
+    return Model(languages, _smoothed(table))
+
+
+def _smoothed(table: np.ndarray) -> np.ndarray:
+    """Log-probabilities by Witten and Bell: the more of a language's trigrams are new, the more all texts' count."""
+    every = table.sum(1, dtype=np.float64) + 0.5
+    every = (every / every.sum()).astype(np.float32)
+    new = np.maximum(1, np.count_nonzero(table, axis=0)).astype(np.float32)
+    total = table.sum(0, dtype=np.float64).astype(np.float32) + new
+    return np.log((table + every[:, None] * new) / total)
 
 
 def _text_evidence(docs: DataFrame, model: Model, columns: list[str]) -> DataFrame:
@@ -143,8 +154,11 @@ def identify(docs: DataFrame, model: Model, keys: list[str]) -> DataFrame:
     """
     count = len(model.languages)
     if not count:
-        return docs.select(*keys, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),
-                           F.lit(None).cast("string").alias("text_language"), F.lit(False).alias("accepted"))
+        letters = F.coalesce(F.col("text").rlike(r"[A-Za-z]|[^\x00-\x7F]"), F.lit(False))
+        said = F.when(letters, F.lower(F.regexp_extract("declared", "^[A-Za-z]+", 0)))
+        said = F.when(said != "", said)
+        return docs.select(*keys, said.alias("language"), F.when(said.isNull(), 0.0).otherwise(DECLARED_RIGHT).alias("confidence"),
+                           F.lit(None).cast("string").alias("text_language"), letters.alias("accepted"))
     columns = [*keys, "declared", "host", "domain", "suffix"]
     found = stage(_text_evidence(docs, model, columns).withColumn("text_share", _normalised(F.col("likelihood"))), "evidence")
     priors = host_priors(found, count)

@@ -46,6 +46,23 @@ def test_languages_of_held_out_texts(documents):
     assert not found[900].accepted and found[901].language is None
 
 
+def test_rare_labels_are_languages(documents):
+    words = {"en": "the of and that with this from have", "de": "der die und nicht sich auch eine wird",
+             "es": "el los una para como pero sus muy"}
+    langs = ["en", "de"] * 60 + ["es"] * 3
+    rows = [(i, " ".join(words[lang].split()[(i + j) % 8] for j in range(6)), lang, "s") for i, lang in enumerate(langs)]
+    docs = documents(rows)
+    found = language_id.identify(language_id.document_evidence(docs), language_id.train(docs), ["doc_id"]).collect()
+    assert {r.doc_id: (r.language, r.accepted) for r in found} == {i: (lang, True) for i, _, lang, _ in rows}
+
+
+def test_texts_stay_without_any_label(documents):
+    docs = documents([(1, "some text"), (2, "текст"), (3, "12 34"), (4, None)])
+    assert {r.doc_id for r in language_id.in_known_languages(docs).collect()} >= {1, 2}
+    found = language_id.identify(language_id.document_evidence(docs), language_id.train(docs), ["doc_id"]).collect()
+    assert {r.doc_id: r.accepted for r in found} == {1: True, 2: True, 3: False, 4: False}
+
+
 def test_markup_and_host_settle_an_unclear_text(spark, documents):
     rows = [(i, text, lang, "s") for i, (text, lang) in enumerate([("hotel taxi auto", "de"), ("hotel taxi autos", "fr")] * 20)]
     model = language_id.train(documents(rows))

@@ -4,7 +4,8 @@ Sources share all words by weight.  A source stops at ``max_epochs`` times its
 own size, and what it cannot take is shared among the others by weight, until no
 source is above its cap.  A source's target is met by whole repetitions of all its
 documents and one more copy of some, drawn in a seeded order up to the fraction
-that is left.
+that is left.  A document that no longer fits is passed over, and the next ones are
+tried until none fits.
 
 A null text has size 0; a null source is a source of its own, after all others.
 Rows with equal keys draw alike, so they are taken equally often.  Runs with the
@@ -22,8 +23,8 @@ from shelfline.llm.staging import stage
 MAX_EPOCHS = 3
 WEIGHTS = (1, 2, 3)
 SEED = 17
-# Ranges of positions from which a source's last documents are chosen.
-LAST_RANGES = 8
+# Positions are below this.
+END = 1 << 62
 
 
 def word_count(text: str) -> Column:
@@ -33,7 +34,7 @@ def word_count(text: str) -> Column:
 
 def _draw(key: str, seed: int) -> Column:
     """A seeded position from 0 to 2**62 that depends on the row's key only."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(key).cast("string")), F.lit(1 << 62))
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(key).cast("string")), F.lit(END))
 
 
 def _bucket(draw: Column, buckets: Column) -> Column:
@@ -73,12 +74,44 @@ def fill(sources: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
         level = after
 
 
+def _stretches(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Stretches of positions in which a source takes all documents that still fit.
+
+    ``rows`` has ``source``, ``draw``, ``size`` and ``bucket``.  Each round sums the
+    documents that fit up to the first that exceeds what is left, and goes on behind
+    it.  Sums run over ranges of positions; only the range where they end is put in order.
+    """
+    state = stage(sources.where("rest > 0").select("source", F.lit(0).cast("long").alias("start"), F.col("rest").alias("left")), "left")
+    found = None
+    by_bucket = Window.partitionBy("source").orderBy("bucket")
+    by_draw = Window.partitionBy("source").orderBy("draw")
+    while True:
+        fits = rows.alias("r").join(F.broadcast(state.alias("s")), F.col("r.source").eqNullSafe(F.col("s.source"))).where(
+            "draw >= start AND size > 0 AND size <= left").select("r.*", "start", "left")
+        sums = stage(fits.groupBy("source", "bucket").agg(F.sum("size").alias("size"), F.first("start").alias("start"), F.first("left").alias("left"))
+                     .withColumn("upto", F.sum("size").over(by_bucket)), "range-sums")
+        # The first range that exceeds what is left, if any, and the words before it.
+        ends = sums.groupBy("source").agg(
+            F.first("start").alias("start"), F.first("left").alias("left"), F.min(F.when(F.col("upto") > F.col("left"), F.col("bucket"))).alias("last"),
+            F.coalesce(F.max(F.when(F.col("upto") <= F.col("left"), F.col("upto"))), F.lit(0)).alias("before"))
+        inner = fits.alias("f").join(F.broadcast(ends.alias("e")), F.col("f.source").eqNullSafe(F.col("e.source")) & (F.col("bucket") == F.col("last")))
+        inner = inner.select("f.source", "draw", "size", "before", "e.left").withColumn("upto", F.col("before") + F.sum("size").over(by_draw))
+        stops = inner.groupBy("source").agg(F.min(F.when(F.col("upto") > F.col("left"), F.col("draw"))).alias("stop"),
+                                            F.max(F.when(F.col("upto") <= F.col("left"), F.col("upto"))).alias("taken"))
+        done = stage(ends.alias("e").join(stops.alias("t"), F.col("e.source").eqNullSafe(F.col("t.source")), "left").select(
+            "e.source", "start", F.coalesce("stop", F.lit(END)).alias("stop"), F.col("left").alias("most"),
+            (F.col("left") - F.coalesce("taken", "before")).alias("left")), "stretches")
+        found = done if found is None else found.unionByName(done)
+        state = done.where(F.col("stop") < END).select("source", (F.col("stop") + 1).alias("start"), "left")
+        if state.isEmpty():
+            return found
+
+
 def plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """How each source is taken: ``whole`` repetitions, and one more of some documents.
 
-    ``sized`` has ``source``, ``size`` and ``draw``.  For these, sizes are
-    summed in about sqrt(n) ranges of positions, and only the ranges from where the
-    fraction ends are put in order.
+    ``sized`` has ``source``, ``size`` and ``draw``.  ``more`` holds stretches of
+    positions with the ``draws`` that are taken there or, if these are fewer, left out.
     """
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     sources = stage(fill(stage(cyclic_weights(sources, weights), "weights"), max_epochs), "targets")
@@ -86,39 +119,27 @@ def plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int
     sources = (sources.withColumn("whole", whole)
                .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
                .withColumn("buckets", F.ceil(F.sqrt("n")).cast("long")))
-    same = F.col("sized.source").eqNullSafe(F.col("sources.source"))
-    placed = sized.alias("sized").join(sources.alias("sources"), same).select(
-        "sources.source", "size", "draw", "rest", _bucket(F.col("draw"), F.col("buckets")).alias("bucket"))
-    sums = placed.groupBy("source", "bucket").agg(F.sum("size").alias("size"), F.first("rest").alias("rest"))
-    before = F.sum("size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("size")
-    last = stage(sums.withColumn("before", before).where("before <= rest AND rest < before + size")
-                 .select("source", "bucket", (F.col("rest") - F.col("before")).alias("left")), "last-ranges")
-    # From there on a document is taken in drawn order if it still fits.
-    inner = placed.alias("p").join(last.alias("l"), F.col("p.source").eqNullSafe(F.col("l.source"))).where(
-        F.col("p.bucket").between(F.col("l.bucket"), F.col("l.bucket") + LAST_RANGES - 1)).select("p.*", "left")
-    rows = (inner.groupBy("source", "draw").agg(F.sum("size").alias("size"), F.first("left").alias("left"))
-            .groupBy("source").agg(F.sort_array(F.collect_list(F.struct("draw", "size"))).alias("rows"),
-                                   F.first("left").alias("left")))
+    same = F.col("d.source").eqNullSafe(F.col("s.source"))
+    rows = stage(sized.groupBy("source", "draw").agg(F.sum("size").alias("size")).alias("d").join(sources.alias("s"), same).select(
+        "s.source", "draw", "size", _bucket(F.col("draw"), F.col("buckets")).alias("bucket")), "positions")
+    stretches = stage(_stretches(rows, sources), "all-stretches")
+    inside = rows.where("size > 0").alias("d").join(F.broadcast(stretches.alias("s")), same & F.expr("draw >= start AND draw < stop")).select(
+        "s.source", "start", "stop", "draw", (F.col("size") <= F.col("most")).alias("taken"))
+    # The shorter list: few documents are long beside what is left, or few still fit.
+    counts = stage(inside.groupBy("source", "start", "stop").agg((2 * F.count_if("taken") <= F.count("*")).alias("listed")), "lists")
+    listed = inside.alias("d").join(F.broadcast(counts.alias("s")), same & (F.col("d.start") == F.col("s.start"))).where("taken = listed")
+    lists = listed.groupBy("s.source", "s.start").agg(F.collect_list("draw").alias("draws"))
     none = F.array().cast("array<long>")
-    chosen = F.aggregate(
-        "rows", F.struct(F.col("left"), none.alias("draws")),
-        lambda state, row: F.when(row.size <= state.left, F.struct(
-            (state.left - row.size).alias("left"), F.array_append(state.draws, row.draw).alias("draws"))).otherwise(state),
-        lambda state: state.draws)
-    null_safe = F.col("s.source").eqNullSafe(F.col("e.source"))
-    ended = last.alias("s").join(rows.select("source", chosen.alias("chosen")).alias("e"), null_safe).select(
-        "s.source", F.col("bucket").alias("last"), "chosen")
-    return stage(sources.alias("s").join(ended.alias("e"), null_safe, "left").select(
-        "s.source", "source_size", "target", "whole", "buckets", F.coalesce("last", F.lit(-1)).alias("last"),
-        F.coalesce("chosen", none).alias("chosen")), "mix")
+    more = counts.alias("s").join(lists.alias("d"), same & (F.col("d.start") == F.col("s.start")), "left").groupBy("s.source").agg(
+        F.collect_list(F.struct("s.start", "stop", "listed", F.coalesce("draws", none).alias("draws"))).alias("more"))
+    return stage(sources.alias("s").join(more.alias("d"), same, "left").select(
+        "s.source", "source_size", "target", "whole", "more"), "mix")
 
 
 def times(draw: Column, mix: str = "") -> Column:
     """How often a row at this position is taken; ``mix`` prefixes its source's plan."""
-    bucket = _bucket(draw, F.col(f"{mix}buckets"))
-    near = bucket < F.col(f"{mix}last") + LAST_RANGES
-    more = (bucket < F.col(f"{mix}last")) | (near & F.array_contains(f"{mix}chosen", draw))
-    return F.col(f"{mix}whole") + more.cast("long")
+    more = F.exists(f"{mix}more", lambda x: (draw >= x.start) & (draw < x.stop) & (F.array_contains(x.draws, draw) == x.listed))
+    return F.col(f"{mix}whole") + F.coalesce(more, F.lit(False)).cast("long")
 
 
 def sized_documents(docs: DataFrame, key: str, text: str, source: str, seed: int) -> DataFrame:
@@ -140,7 +161,7 @@ def mixture(docs: DataFrame, key: str = "doc_id", text: str = "text", source: st
             weights: tuple[float, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
     """The documents of the mix, each repeated as often as it is taken."""
     mix = plan(sized_documents(docs, key, text, source, seed), weights).select(
-        F.col("source").alias("_source"), F.struct("whole", "buckets", "last", "chosen").alias("_mix"))
+        F.col("source").alias("_source"), F.struct("whole", "more").alias("_mix"))
     rows = docs.join(mix, F.col(source).cast("string").eqNullSafe(F.col("_source")))
     copies = F.array_repeat(F.lit(True), times(_draw(key, seed), "_mix.").cast("int"))
     return rows.withColumn("_copy", F.explode(copies)).select(*[F.col(f"`{name}`") for name in docs.columns])

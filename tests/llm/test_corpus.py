@@ -34,6 +34,20 @@ def test_mix_meets_capped_targets(documents):
     assert mixing.mixed_words(documents([])).count() == 0
 
 
+def test_mix_goes_on_behind_a_document_that_does_not_fit(spark):
+    end = 1 << 62
+    rows = [("a", 300, i * (end // 10_000)) for i in range(10_000) if i != 5000]
+    rows += [("a", 2_000_000, end // 2), ("a", 100, end - 1)] + [("b", 1000, i * (end // 4000)) for i in range(4000)]
+    sized = spark.createDataFrame(rows, "source string, size long, draw long")
+    mix = mixing.plan(sized).withColumnRenamed("source", "mixed")
+    taken = sized.join(mix, F.col("source") == F.col("mixed")).groupBy("source").agg(
+        F.first("target").alias("target"), F.sum(F.col("size") * mixing.times(F.col("draw"))).alias("taken"))
+    found = {r.source: r for r in taken.collect()}
+    assert found["a"].target > 2_900_000
+    assert all(0 <= r.target - r.taken < 1000 for r in found.values())
+    assert found["a"].target - found["a"].taken < 300
+
+
 def test_languages_of_held_out_texts(documents):
     words = {"en": "the of and that with this from have", "de": "der die und nicht sich auch eine wird",
              "fr": "le les des une est dans pour que"}

@@ -5,7 +5,8 @@ and persons named with a title or a known given name.  The same entity gets the
 same surrogate in every document (so references still agree), and two entities never
 share one.  A surrogate keeps the form: digits for digits, letters for letters in
 the same case and script, valid addresses, and a card number's check digit.  Given
-names keep their gender.  Without the secret key a surrogate can't be traced back.
+names keep their gender.  Telephone numbers are known by a country code, by the
+grouping of national ones, or by a word such as "Tel." before them.  Without the secret key a surrogate can't be traced back.
 
 Distinctness is checked over the whole corpus: entities that draw the same
 surrogate, or one that is itself found in the texts, draw again until all differ.
@@ -47,17 +48,31 @@ SYLLABLES = {
 _POOLS = {pool: names.split() for pool, names in GIVEN_NAMES.items()}
 _POOL_OF = {name: pool for pool, names in _POOLS.items() for name in names}
 _WORD = r"[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+(?:-[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+)?"
+_HEX = "[0-9A-Fa-f]"
+_DATE = r"\d{1,2}[ ./-]\d{1,2}[ ./-](?:19|20)\d\d(?!\d)"
+# National telephone numbers: 212-555-0123, 01 23 45 67 89 and 030 1234567.
+_NATIONAL = "|".join((
+    r"(?:1[ .-])?(?:\([2-9]\d\d\)[ .-]?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}",
+    r"0\d(?:[ .-]\d\d){4}",
+    r"(?=\(?0(?:[ ()/-]{0,2}\d){8})(?:\(0\d{1,4}\)[ ]?|0\d{1,4}[ /-])\d{3,8}(?:[ -]\d{2,5}){0,2}",
+))
+# Words before a number that is a telephone's whatever its grouping.
+_CALL = "|".join(f"(?<={word}{end})" for word in ("Tel", "tel", "Phone", "phone", "Telefon", "Mobile", "mobile", "Fax", "fax")
+                 for end in (" ", ": ", ". ", ".: ", ":"))
 ENTITIES = re.compile("|".join((
     r"(?P<email>[A-Za-z0-9_][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
     r"(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)",
+    rf"(?<![\w:.])(?P<ipv6>(?:{_HEX}{{0,4}}:){{2,7}}(?:\d{{1,3}}(?:\.\d{{1,3}}){{3}}|{_HEX}{{1,4}}|(?<=::)))(?!\w|:\w)",
     r"(?<![\w.])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d+\)|\d+)(?:[ .-]?\d{2,})+)(?!\d)",
     r"(?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?![\w])",
+    rf"(?<![\w.,/+-])(?!{_DATE})(?P<national>{_NATIONAL})(?![\w/]|[.,-]\d)",
+    rf"(?:{_CALL})(?P<called>\(?\d(?:[ ()./-]{{0,2}}\d){{5,14}})(?!\w)",
     r"(?<![\w])(?P<secret>(?=[0-9A-Fa-f]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}))(?![\w])",
     rf"\b(?:{TITLES.replace(' ', '|')})\b\.?[ ](?P<titled>(?:(?:{'|'.join(_POOL_OF)})[ ])?{_WORD})",
     rf"\b(?P<named>(?:{'|'.join(_POOL_OF)})(?:[ ]{_WORD})?)\b",
 )))
 # A text without these characters or words holds no entity.
-_HINT = rf"[0-9@]|\b({'|'.join([*TITLES.split(), *_POOL_OF])})\b"
+_HINT = rf"[0-9@]|::|\b({'|'.join([*TITLES.split(), *_POOL_OF])})\b"
 
 
 class Drawer:
@@ -89,6 +104,10 @@ def _luhn(digits: str) -> int:
 
 def parts(kind: str, found: str) -> list[tuple[str, str]]:
     """The entities in a match: a person's given name and surname are two."""
+    if kind == "ipv6":
+        return [(kind, ":".join(re.findall("....", f"{int(ipaddress.ip_address(found)):032x}")))]
+    if kind in ("national", "called"):
+        return [("national", re.sub(r"\D", "", found))]
     if kind not in ("titled", "named"):
         return [(kind, found.lower() if kind in ("email", "secret") else re.sub(r"[ ()-]", "", found))]
     out = []
@@ -103,6 +122,25 @@ def _stem(surname: str) -> str:
     return surname[:-1] if re.search("(ов|ев|ин)а$", surname) else surname
 
 
+def _address(entity: str, form: str, draw: Drawer, attempt: int) -> str:
+    """Another IPv6 address with the same groups of zeros, shortened like ``form``."""
+    groups = []
+    for group in entity.split(":"):
+        width = min(4, len(group.lstrip("0")) + attempt // 8) if int(group, 16) else 0
+        first = 1 + draw.below(15) if width else 0
+        groups.append(f"{first:x}" + "".join(f"{draw.below(16):x}" for _ in range(width - 1)))
+    head, gap, tail = form.partition("::")
+    written = [side.split(":") if side else [] for side in (head, tail)]
+    tail_size = len(written[1]) + ("." in tail)
+    made = []
+    for side, own in zip(written, (groups, groups[8 - tail_size:])):
+        made.append(":".join(
+            str(ipaddress.IPv4Address(int(own[i], 16) << 16 | int(own[i + 1], 16))) if "." in part else own[i].zfill(len(part))
+            for i, part in enumerate(side)))
+    new = gap.join(made)
+    return new.upper() if re.search("[A-F]", form) else new
+
+
 def surrogate(kind: str, entity: str, form: str, secret: bytes, attempt: int = 0) -> str:
     """The replacement for an entity, written like ``form``."""
     draw = Drawer(secret, kind, entity, attempt)
@@ -118,6 +156,8 @@ def surrogate(kind: str, entity: str, form: str, secret: bytes, attempt: int = 0
     if kind == "ip":
         limits = {1: (0, 10), 2: (10, 90), 3: (100, 156)}
         return ".".join(str(low + draw.below(span)) for low, span in (limits[len(part)] for part in form.split(".")))
+    if kind == "ipv6":
+        return _address(entity, form, draw, attempt)
     if kind == "email":
         local, _, domain = entity.partition("@")
         # The reserved ending keeps mail from reaching anybody.
@@ -130,6 +170,10 @@ def surrogate(kind: str, entity: str, form: str, secret: bytes, attempt: int = 0
     if kind == "card":
         short = _luhn("".join(digits[:-1]) + "0")
         digits[-1] = str((_luhn(entity) - short) % 10)
+    elif kind == "national":
+        # A leading 0 or 1 is dialled before the area code, which has neither.
+        prefix = 1 if entity[0] in "01" else 0
+        digits[:prefix + 1] = entity[:prefix] + str(2 + draw.below(8))
     else:
         country = re.match(r"\+(\d{1,3})(?=[ (.-])", form)
         digits[:len(country[1]) if country else 1] = (country[1] if country else entity[1])
@@ -144,11 +188,13 @@ def plain(kind: str, entity: str, secret: bytes, attempt: int) -> str:
 
 
 def _valid(kind: str, found: str) -> bool:
-    if kind == "ip":
+    if kind in ("ip", "ipv6"):
         try:
             ipaddress.ip_address(found)
         except ValueError:
             return False
+        # Names in program code such as a::b look like addresses.
+        return found != "::" and (kind == "ip" or found.count(":") > 2 or any(c.isdigit() for c in found))
     return True
 
 

@@ -1,6 +1,7 @@
 """Mixing, languages, surrogates and archives on small made-up tables."""
 
 import gzip
+import ipaddress
 import os
 import re
 from collections import Counter
@@ -106,6 +107,26 @@ def test_surrogates_keep_form_and_references(documents):
     assert (found[3].text, found[4].text, found[4].replaced) == ("", "nothing here", 0)
 
 
+def test_national_numbers_and_long_addresses(documents):
+    # All numbers and addresses are made up for the test.
+    private = ["(212) 555-0123", "212-555-0123", "212.555.0123", "1-212-555-0123", "030 1234567", "(030) 1234567", "030/1234567",
+               "01 23 45 67 89", "020 7946 0958", "Tel. 5550123", "phone: 2125550123", "2001:db8::8a2e:370:7334", "fe80::1",
+               "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "::ffff:192.0.2.128", "2001:db8:1:2:3:4:5:6"]
+    other = ["2024-05-17", "17-05-2024", "01-02-2024", "05.06.2024 12:30:45", "01/02/2024 100 200", "version 1.2.3", "10.15.7", "12:30:45",
+             "std::vector", "a::b", "::", "3.14159", "1,234,567", "0.123 4567", "100 200 300"]
+    rows = [(i, f"See {text}, then go on.") for i, text in enumerate(private + other)]
+    found = {r.doc_id: r for r in surrogates.with_surrogates(documents(rows), KEY).collect()}
+    for i, text in rows:
+        assert found[i].replaced == (i < len(private)), text
+        assert (found[i].text == text) == (i >= len(private)), text
+        if i < len(private) and "::ffff" not in text:
+            assert re.sub("[0-9a-f]", "0", found[i].text.lower()) == re.sub("[0-9a-f]", "0", text.lower())
+    digits = {re.sub(r"\D", "", found[i].text) for i in range(3)}
+    assert len(digits) == 1
+    short, long = (re.search(r"[0-9a-f:]{9,}", found[i].text.lower())[0] for i in (11, 13))
+    assert ipaddress.ip_address(short) == ipaddress.ip_address(long)
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     entities = spark.createDataFrame([("ip", f"10.0.0.{i}") for i in range(10, 40)], "kind string, entity string")
 

@@ -87,6 +87,15 @@ def test_shared_passages(documents):
         assert len(set(words.split()) & set(passage.split())) >= 60
 
 
+def test_many_spans_of_one_text_are_cut_in_bounded_rows(documents, monkeypatch):
+    monkeypatch.setattr(passages, "SPANS_PER_ROW", 5)
+    monkeypatch.setattr(passages, "SLICE_BYTES", 500)
+    passage = _text(1, 80)
+    rows = [(i, f"{_text(100 + i, 29)} before{i} {passage} after{i} {_text(200 + i, 29)}") for i in range(40)]
+    found = passages.shared_passages(documents(rows)).collect()
+    assert {(r.doc_id, r.start_word, r.end_word) for r in found} == {(i, 30, 110) for i in range(40)}
+
+
 def test_chain_prefers_the_ordered_matches():
     import numpy as np
     left, right = np.array([0, 5, 10, 12, 15]), np.array([100, 105, 110, 3, 115])

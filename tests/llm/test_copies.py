@@ -96,6 +96,15 @@ def test_many_spans_of_one_text_are_cut_in_bounded_rows(documents, monkeypatch):
     assert {(r.doc_id, r.start_word, r.end_word) for r in found} == {(i, 30, 110) for i in range(40)}
 
 
+def test_a_loose_chain_does_not_hide_an_exact_passage(documents):
+    # Texts 1 and 2 agree in 12 of every 20 words; 60 words of text 1 are also in text 3.
+    one = _text(1, 200).split()
+    two = [w if i % 20 < 12 else f"other{i}" for i, w in enumerate(one)]
+    rows = [(1, " ".join(one)), (2, " ".join(two)), (3, f"{_text(3, 40)} {' '.join(one[70:130])} {_text(4, 40)}")]
+    found = passages.shared_passages(documents(rows)).collect()
+    assert {(r.doc_id, r.other_id, r.start_word, r.end_word) for r in found} == {(1, 3, 70, 130), (3, 1, 40, 100)}
+
+
 def test_chain_prefers_the_ordered_matches():
     import numpy as np
     left, right = np.array([0, 5, 10, 12, 15]), np.array([100, 105, 110, 3, 115])

@@ -105,6 +105,14 @@ def test_a_loose_chain_does_not_hide_an_exact_passage(documents):
     assert {(r.doc_id, r.other_id, r.start_word, r.end_word) for r in found} == {(1, 3, 70, 130), (3, 1, 40, 100)}
 
 
+def test_parts_held_by_other_documents_do_not_hide_a_run(documents):
+    shared = _text(1, 60).split()
+    held = {500: shared, 600: shared, 1: shared[:30], 900: shared[:30], 2: shared[30:], 901: shared[30:]}
+    rows = [(i, f"{_text(10 + i, 50)} {' '.join(part)} {_text(2000 + i, 50)}") for i, part in held.items()]
+    found = passages.shared_passages(documents(rows)).collect()
+    assert {(r.doc_id, r.other_id, r.start_word, r.end_word) for r in found} == {(500, 600, 50, 110), (600, 500, 50, 110)}
+
+
 def test_chain_prefers_the_ordered_matches():
     import numpy as np
     left, right = np.array([0, 5, 10, 12, 15]), np.array([100, 105, 110, 3, 115])

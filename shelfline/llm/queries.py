@@ -8,7 +8,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import byte_bpe, exact_dedup, jaccard_join, language_id, mixing, passages, surrogates, token_fields, warc
+from shelfline.llm import (byte_bpe, decontamination, exact_dedup, jaccard_join, language_id, mixing, passages, resampling,
+                           surrogates, token_fields, warc)
 
 # The rank file for texts in several languages, and the folder that holds it.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -88,3 +89,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = pages.select(F.col("page_id").alias("id"), "url", F.col("html").cast("binary").alias("payload"))
     return warc.archive_and_read(spark, records).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of benchmark items, and in which items."""
+    found = decontamination.contamination(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twentieth of all documents whose n-grams look most like the benchmark's, by weighted draw."""
+    drawn = resampling.resampled(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

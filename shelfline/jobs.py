@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.operators.audit import audit_rows, utc_now
+from shelfline.functions.keys import matching
+from shelfline.operators.audit import audit_rows, load_counts, utc_now
 from shelfline.operators.history_views import rolled_back
 from shelfline.operators.report import summary_report
 from shelfline.operators.scd2 import HistorySpec, empty_history, replay
@@ -25,6 +27,8 @@ log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "etl_audit_log"
 COUNTS = ["records_processed", "records_inserted", "records_updated"]
+# Runs after which a history is written as a whole again.
+RUNS_TO_FOLD = 50
 # What a run commits: audit rows with the ids and times of their loads.
 COMMIT = T.StructType([*AUDIT.fields, T.StructField("load_id", T.LongType()),
                        T.StructField("load_ts", T.TimestampNTZType())])
@@ -71,6 +75,10 @@ def export_report(report: DataFrame, folder: str) -> None:
 class LoadFailed(RuntimeError):
     """A load could not be applied; earlier loads stay in the history."""
 
+    def __init__(self, table_name: str, load_id: int, load_ts: dt.datetime, reason: str | None):
+        super().__init__(f"load {load_id} into {table_name} failed: {reason}")
+        self.load_id, self.load_ts = load_id, load_ts
+
 
 class HistoryLoader:
     """Type-2 history of one entity with staging and audit tables.
@@ -78,33 +86,51 @@ class HistoryLoader:
     ``load`` merges one batch as one audited load; ``replay`` applies all loads of
     an ordered sequence that the history doesn't hold yet, with the same result.
 
-    A run writes a new snapshot of the history and then its commit: the loads it
-    applied, with their audit rows.  A snapshot counts only with its commit, and no
-    version is used twice.  A run that is cut off before the commit is redone; one
-    cut off after it is complete, and the next run adds the audit rows it owes.
+    A run stages its batches, then writes the versions that its loads opened or closed,
+    and then its commit: the loads it applied, with their audit rows.  What a run wrote
+    counts only with its commit, and no version number is used twice.  A run that is cut
+    off before the commit is redone; one cut off after it is complete, and the next run
+    adds the audit rows it owes.
+
+    Nothing written is ever rewritten.  The history is read from the runs' changes: of a
+    key's current rows the one of the latest run counts.  After ``RUNS_TO_FOLD`` runs the
+    history is written as a whole once, so that reading doesn't slow down.
+
+    A load may arrive after later ones.  Its keys are then replayed from all staged batches
+    in order of load time, and the new versions take the place of those keys' old ones.
     """
 
     def __init__(self, ws: Workspace, spec: HistorySpec, staging_name: str):
         self.ws = ws
         self.spec = spec
-        self.staging_name = staging_name
+        self.staging = ws.snapshots(staging_name)
         self.snapshots = ws.snapshots(spec.table_name)
+        self.wholes = ws.snapshots(f"{spec.table_name}_whole")
         self.commits = ws.snapshots(f"{spec.table_name}_loads")
         self.undone = ws.snapshots(f"{spec.table_name}_undone")
         self.history_schema = empty_history(ws.spark, spec).schema
-        ws.ensure(staging_name, _staging_schema(spec))
         ws.ensure(AUDIT_TABLE, AUDIT)
 
     def version(self) -> int | None:
-        """The newest snapshot with a commit."""
-        committed = set(self.commits.versions())
-        return max((v for v in self.snapshots.versions() if v in committed), default=None)
+        """The newest version with a commit."""
+        written = {*self.snapshots.versions(), *self.wholes.versions()}
+        return max((v for v in self.commits.versions() if v in written), default=None)
 
     def history(self) -> DataFrame:
-        version = self.version()
-        if version is None:
-            return self.ws.spark.createDataFrame([], self.history_schema)
-        return self.snapshots.read(self.history_schema, version)
+        """The history that all loads applied so far have left."""
+        return self._records().select(*self.history_schema.names)
+
+    def history_after(self, load_id: int) -> DataFrame:
+        """The history that a load left: its own work and that of all loads before it in time."""
+        load = self.loads().where(F.col("load_id") == load_id).first()
+        if load is None:
+            raise ValueError(f"the history of {self.spec.table_name} doesn't hold load {load_id}")
+        return rolled_back(self._records(), load.load_ts, load_id).select(*self.history_schema.names)
+
+    def staged(self, load_id: int | None = None) -> DataFrame:
+        """The batches of the last run that had any, or one load's batch of it."""
+        rows = self.staging.read(_staging_schema(self.spec))
+        return rows if load_id is None else rows.where(F.col("load_id") == load_id)
 
     def audit(self) -> DataFrame:
         return self.ws.read(AUDIT_TABLE, AUDIT)
@@ -113,16 +139,15 @@ class HistoryLoader:
         """The loads that the history holds: their ids with their audit rows."""
         committed = set(self.commits.versions())
         undone = self._listed(self.undone, [v for v in self.undone.versions() if v in committed])
-        return self._all_loads().join(undone.select("audit_id"), "audit_id", "left_anti").select(*COMMIT.names)
+        held = self._all_loads().where("load_id IS NOT NULL")
+        return held.join(undone.select("audit_id"), "audit_id", "left_anti").select(*COMMIT.names)
 
     def _all_loads(self) -> DataFrame:
-        """Every load ever applied, those undone since included."""
+        """Every load ever applied or tried, those undone since included."""
         return self._listed(self.commits, self.commits.versions())
 
     def _listed(self, table: SnapshotTable, versions: list[int]) -> DataFrame:
-        if not versions:
-            return self.ws.spark.createDataFrame([], COMMIT)
-        return self.ws.spark.read.schema(COMMIT).parquet(*[table.version_path(v) for v in versions])
+        return table.read_all(COMMIT, versions).drop("v")
 
     def last_audit_id(self) -> int:
         return int(self._all_loads().agg(F.max("audit_id")).first()[0] or 0)
@@ -131,25 +156,16 @@ class HistoryLoader:
         """Merge one batch (entity columns) at load time ``load_ts``.
 
         Returns the audit counts.  An empty batch is skipped: no staging
-        write, no snapshot, no audit row.  On failure an ERROR audit row is
-        written and the error re-raised; the previous snapshot stays current.
+        write, no history write, no audit row.  On failure an ERROR audit row is
+        written and the error re-raised; the history stays as it was.
         """
-        start = utc_now()
         rows = batch.select(*self.spec.columns).withColumns({
             "load_ts": F.lit(load_ts).cast("timestamp_ntz"), "load_id": F.lit(load_id).cast("bigint")})
-        one = self.ws.spark.range(1).select(
-            F.lit(load_id).cast("bigint").alias("load_id"), F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"),
-            F.lit("loaded").alias("status"), F.lit(None).cast("string").alias("reason"),
-            F.lit(self.last_audit_id() + 1).cast("bigint").alias("audit_id"))
-        try:
+        with self._audited_errors():
             if rows.isEmpty():
                 log.warning("empty batch for %s; nothing loaded", self.spec.table_name)
                 return dict.fromkeys(COUNTS, 0)
-            version = self._apply(rows, one, start)
-        except Exception as exc:
-            failed = one.withColumns({"status": F.lit("failed"), "reason": F.lit(str(exc) or type(exc).__name__)})
-            self._commit(self._next_version(), failed, None, start)
-            raise
+            version = self._apply(rows, self._one_load("loaded", None, load_id, load_ts), utc_now())
         return self.commits.read(COMMIT, version).select(*COUNTS).first().asDict()
 
     def replay(self, rows: DataFrame, loads: DataFrame, max_loads: int | None = None) -> int | None:
@@ -159,19 +175,23 @@ class HistoryLoader:
         loads only.  ``loads``: one row per audited load -- load_id, load_ts,
         status ('loaded' or 'failed') and reason.  Loads are told apart by
         load_id and apply in (load_ts, load_id) order, at most ``max_loads`` of
-        them; one that arrives late applies after what is there.  Audit ids go on
+        them.  The history is the same in whatever order they arrive.  Audit ids go on
         from the last one.  Returns the new version, or None if nothing was left.
+
+        A load whose status is 'failed' is audited and done with.  Any other error is
+        audited and raised, and the loads of the run are left for the next one.
         """
         start = utc_now()
         self.complete_audit()
-        left = loads.join(self.loads().select("load_id"), "load_id", "left_anti")
-        todo = dense_index(left, ["load_ts", "load_id"], "audit_id")
-        if max_loads is not None:
-            todo = todo.filter(F.col("audit_id") <= max_loads)
-        todo = todo.withColumn("audit_id", F.col("audit_id") + self.last_audit_id()).checkpoint()
-        if todo.isEmpty():
-            return None
-        return self._apply(rows, todo, start)
+        with self._audited_errors():
+            left = loads.join(self.loads().select("load_id"), "load_id", "left_anti")
+            todo = dense_index(left, ["load_ts", "load_id"], "audit_id")
+            if max_loads is not None:
+                todo = todo.filter(F.col("audit_id") <= max_loads)
+            todo = todo.withColumn("audit_id", F.col("audit_id") + self.last_audit_id()).checkpoint()
+            if todo.isEmpty():
+                return None
+            return self._apply(rows, todo, start)
 
     def run_until_failure(self, rows: DataFrame, loads: DataFrame) -> None:
         """Apply loads in order up to the first failing one; then raise :class:`LoadFailed`.
@@ -184,21 +204,43 @@ class HistoryLoader:
             place <= F.struct(F.lit(stop.load_ts).cast("timestamp_ntz").alias("load_ts"), F.lit(stop.load_id).alias("load_id")))
         self.replay(rows, kept)
         if stop is not None:
-            raise LoadFailed(f"load {stop.load_id} into {self.spec.table_name} failed: {stop.reason}")
+            raise LoadFailed(self.spec.table_name, stop.load_id, stop.load_ts, stop.reason)
+
+    def run_daily(self, rows: DataFrame, loads: DataFrame) -> list[LoadFailed]:
+        """Run each day's loads; a day ends at its first failing load, and the next day goes on.
+
+        Returns the errors that ended days.  Days without one share a pass, so there are as
+        many passes as errors, and one more.
+        """
+        loads, errors = loads.checkpoint(), []
+        while True:
+            try:
+                self.run_until_failure(rows, loads)
+                return errors
+            except LoadFailed as error:
+                log.warning("%s; the rest of its day is left out", error)
+                errors.append(error)
+                loads = loads.where(F.to_date("load_ts") > F.lit(error.load_ts.date()))
 
     def restore(self, moment: str | dt.datetime) -> int:
         """Roll the history back to what the loads up to ``moment`` left; return the new version.
 
         Later loads count as not applied, so :meth:`replay` can take them up again;
-        their audit rows stay.  The loads must have been applied in order of their times.
+        their audit rows stay.
         """
         version = self._next_version()
-        self.snapshots.write(rolled_back(self.history(), moment), version)
+        self.wholes.write(rolled_back(self._records(), moment), version)
         later = self.loads().where(F.col("load_ts") > F.lit(moment).cast("timestamp_ntz"))
         self.undone.write(later, version, partition=None)
         self.commits.write(self.ws.spark.createDataFrame([], COMMIT), version, partition=None)
         return version
 
+    def fold(self) -> None:
+        """Write the history as a whole, so that reading it needs no earlier changes."""
+        version = self.version()
+        if version is not None and self.wholes.highest() < version:
+            self.wholes.write(self._records(), version)
+
     def complete_audit(self) -> None:
         """Add the audit rows that committed loads lack."""
         known = self.audit().where(F.col("table_name") == self.spec.table_name).select("audit_id")
@@ -209,26 +251,86 @@ class HistoryLoader:
         except Exception:  # a failed audit write must not change the loads' outcome
             log.exception("could not write audit rows for %s", self.spec.table_name)
 
+    @contextmanager
+    def _audited_errors(self):
+        """Audit an error that ends a run, without marking any load as applied."""
+        start = utc_now()
+        try:
+            yield
+        except Exception as error:
+            try:
+                self._commit(self._next_version(), self._one_load("failed", str(error) or type(error).__name__), None, start)
+            except Exception:  # the first error is the one to report
+                log.exception("could not audit an error in %s", self.spec.table_name)
+            raise
+
+    def _one_load(self, status: str, reason: str | None, load_id: int | None = None, load_ts=None) -> DataFrame:
+        return self.ws.spark.range(1).select(
+            F.lit(load_id).cast("bigint").alias("load_id"), F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"),
+            F.lit(status).alias("status"), F.lit(reason).cast("string").alias("reason"),
+            F.lit(self.last_audit_id() + 1).cast("bigint").alias("audit_id"))
+
     def _next_version(self) -> int:
-        return max(self.snapshots.highest(), self.commits.highest(), self.undone.highest()) + 1
+        return max(t.highest() for t in (self.snapshots, self.wholes, self.commits, self.undone)) + 1
+
+    def _changed_since_whole(self) -> tuple[int | None, list[int]]:
+        """The last version written as a whole, and the runs that changed the history since."""
+        now, committed = self.version() or 0, set(self.commits.versions())
+        whole = max((v for v in self.wholes.versions() if v <= now and v in committed), default=None)
+        return whole, [v for v in self.snapshots.versions() if (whole or 0) < v <= now and v in committed]
+
+    def _records(self, only_current: bool = False) -> DataFrame:
+        """The versions of the history, with the loads that opened and closed them."""
+        whole, runs = self._changed_since_whole()
+        schema = T.StructType([*self.history_schema.fields, *_MARKS])
+        rows = self.snapshots.read_all(schema, runs)
+        if whole is not None:
+            rows = rows.unionByName(self.wholes.read_all(schema, [whole]))
+        if only_current:
+            rows = rows.where("is_current")
+        if len(runs) + (whole is not None) > 1:
+            of_key = Window.partitionBy(*self.spec.keys)
+            rows = rows.withColumns({"_newest": F.max(F.when(F.col("is_current"), F.col("v"))).over(of_key),
+                                     "_rebuilt": F.max(F.when(F.col("rebuilt"), F.col("v"))).over(of_key)})
+            rows = rows.where("v >= coalesce(_rebuilt, 0) AND (NOT is_current OR v = _newest)")
+        return rows.select(*schema.names)
+
+    def _staged_before(self) -> DataFrame:
+        """The batches of all loads that the history holds, as last staged."""
+        rows = self.staging.read_all(_staging_schema(self.spec), self.staging.versions())
+        latest = rows.groupBy("load_id").agg(F.max("v").alias("v")).join(self.loads().select("load_id"), "load_id", "left_semi")
+        return rows.join(latest, ["load_id", "v"], "left_semi").drop("v")
+
+    def _merged(self, batch: DataFrame) -> DataFrame:
+        """The versions that the loads in ``batch`` open or close."""
+        keys, place = self.spec.keys, F.struct("load_ts", "load_id")
+        last = self.loads().where("status = 'SUCCESS'").agg(F.max(place).alias("last")).first().last
+        if last is None:
+            return replay(batch, self.spec).changes.withColumn("rebuilt", F.lit(False))
+        current = matching(self._records(only_current=True), batch, keys)
+        late = batch.where(place <= F.struct(F.lit(last.load_ts).cast("timestamp_ntz").alias("load_ts"),
+                                             F.lit(last.load_id).alias("load_id")))
+        if late.isEmpty():
+            return replay(batch, self.spec, current).changes.withColumn("rebuilt", F.lit(False))
+        known = matching(self._staged_before(), late, keys).unionByName(matching(batch, late, keys))
+        others = replay(matching(batch, late, keys, "left_anti"), self.spec, matching(current, late, keys, "left_anti"))
+        return replay(known, self.spec).changes.withColumn("rebuilt", F.lit(True)).unionByName(
+            others.changes.withColumn("rebuilt", F.lit(False)))
 
     def _apply(self, rows: DataFrame, todo: DataFrame, start: dt.datetime) -> int:
         version, stats = self._next_version(), None
-        last = todo.where("status = 'loaded'").agg(F.max_by("load_id", "audit_id")).first()[0]
-        if last is not None:
-            # The typed rows are written once; staging, merge and counts read them from there.
-            runs = self.ws.snapshots(f"{self.staging_name}_runs")
-            batch = rows.join(todo.where("status = 'loaded'").select("load_id"), "load_id", "left_semi").select(
-                *self.spec.columns, "load_ts", "load_id")
-            staged = runs.highest() + 1
-            runs.write(batch, staged, partition=None)
-            batch = runs.read(batch.schema, staged)
-            self.ws.overwrite(self.staging_name, batch.where(F.col("load_id") == last).select(
-                *self.spec.columns, F.col("load_ts").alias("ingestion_timestamp")))
-            result = replay(batch, self.spec, self.history() if self.version() is not None else None)
-            self.snapshots.write(result.history, version)
-            stats = result.load_stats
+        loaded = todo.where("status = 'loaded'").select("load_id")
+        if not loaded.isEmpty():
+            # The typed rows are written once; the merge and the counts read them from there.
+            staged = self.staging.highest() + 1
+            batch = rows.join(loaded, "load_id", "left_semi").select(*_staging_schema(self.spec).names)
+            self.staging.write(batch, staged, partition=None)
+            batch = self.staging.read(_staging_schema(self.spec), staged)
+            self.snapshots.write(self._merged(batch), version)
+            stats = load_counts(batch, self.snapshots.read(T.StructType([*self.history_schema.fields, *_MARKS]), version))
         self._commit(version, todo, stats, start)
+        if len(self._changed_since_whole()[1]) >= RUNS_TO_FOLD:
+            self.fold()
         return version
 
     def _commit(self, version: int, todo: DataFrame, stats: DataFrame | None, start: dt.datetime) -> None:
@@ -238,5 +340,11 @@ class HistoryLoader:
         self.complete_audit()
 
 
+# The loads that opened and closed a version, and whether its key was replayed from its batches.
+_MARKS = [T.StructField("opened_by", T.LongType()), T.StructField("closed_by", T.LongType()),
+          T.StructField("rebuilt", T.BooleanType())]
+
+
 def _staging_schema(spec: HistorySpec) -> T.StructType:
-    return T.StructType([*spec.schema.fields, T.StructField("ingestion_timestamp", T.TimestampNTZType())])
+    return T.StructType([*spec.schema.fields, T.StructField("load_ts", T.TimestampNTZType()),
+                         T.StructField("load_id", T.LongType())])

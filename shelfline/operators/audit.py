@@ -12,6 +12,23 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def load_counts(batches: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each load's counts, from the rows it staged and the versions that were written for it.
+
+    A version that its own load closed again was superseded within the batch, so
+    it counts as inserted but not as updated.
+    """
+    def part(rows: DataFrame, load: str, counted: str) -> DataFrame:
+        return rows.select(F.col(load).alias("load_id"), *[
+            F.lit(int(name == counted)).cast("bigint").alias(name)
+            for name in ("records_processed", "records_inserted", "records_updated")])
+
+    parts = part(batches, "load_id", "records_processed").unionByName(
+        part(changes, "opened_by", "records_inserted")).unionByName(
+        part(changes.where("closed_by <> opened_by"), "closed_by", "records_updated"))
+    return parts.groupBy("load_id").agg(*[F.sum(c).alias(c) for c in parts.columns[1:]])
+
+
 def audit_rows(loads: DataFrame, stats: DataFrame, table_name: str,
                start_time: dt.datetime, end_time: dt.datetime) -> DataFrame:
     """Audit rows for many loads applied in one pass.

@@ -109,12 +109,21 @@ def integrity_problems(history: DataFrame, spec: HistorySpec) -> DataFrame:
     return per_key.select(*keys, F.explode(problems).alias("problem"))
 
 
-def rolled_back(history: DataFrame, moment) -> DataFrame:
+def rolled_back(history: DataFrame, moment, load_id: int | None = None) -> DataFrame:
     """The history as the loads up to a moment left it.
 
     Versions of later loads are gone, and those that later loads closed are open again.
+    Where several loads share the moment, ``load_id`` names the last one to keep; the
+    history then needs the columns ``opened_by`` and ``closed_by``.
     """
-    at = F.lit(moment).cast("timestamp_ntz")
-    valid_to = F.when(F.col("valid_to") <= at, F.col("valid_to"))
-    return history.where(F.col("ingestion_timestamp") <= at).withColumns(
-        {"valid_to": valid_to, "is_current": valid_to.isNull()})
+    def done(time: str, load: str) -> F.Column:
+        if load_id is None:
+            return F.col(time) <= _ntz(moment)
+        return (F.col(time) < _ntz(moment)) | ((F.col(time) == _ntz(moment)) & (F.col(load) <= load_id))
+
+    closed = done("valid_to", "closed_by")
+    valid_to = F.when(closed, F.col("valid_to"))
+    columns = {"valid_to": valid_to, "is_current": valid_to.isNull()}
+    if "closed_by" in history.columns:
+        columns["closed_by"] = F.when(closed, F.col("closed_by"))
+    return history.where(done("valid_from", "opened_by")).withColumns(columns)

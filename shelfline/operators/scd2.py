@@ -93,7 +93,9 @@ PRICES = HistorySpec(
 class Replay:
     """Result of applying loads to a history.
 
-    ``history``: the whole new history.  ``classes``: one row per load and
+    ``history``: the whole new history.  ``changes``: only the versions that
+    the loads opened or closed, with the load that did either (``opened_by``,
+    ``closed_by``).  ``classes``: one row per load and
     batch key -- load_id, load_ts, the key, ``class`` (new, changed,
     unchanged) and ``batch_rows`` (the key's distinct batch rows).
     ``load_stats``: one row per load -- load_id, records_processed (batch
@@ -101,6 +103,7 @@ class Replay:
     """
 
     history: DataFrame
+    changes: DataFrame
     classes: DataFrame
     load_stats: DataFrame
 
@@ -128,7 +131,7 @@ def replay(batches: DataFrame, spec: HistorySpec, history: DataFrame | None = No
 
     ``batches`` holds the entity columns plus ``load_ts`` (the load time T,
     TIMESTAMP_NTZ) and ``load_id`` (BIGINT); loads apply in (load_ts,
-    load_id) order and ``load_ts`` must increase from one load to the next.
+    load_id) order, all after those in ``history``.
     Rows of failed loads must already be excluded.
     """
     keys = spec.keys
@@ -138,6 +141,7 @@ def replay(batches: DataFrame, spec: HistorySpec, history: DataFrame | None = No
     distinct = (batches.groupBy(*LOAD_COLUMNS, *cols)
                 .agg(F.count(F.lit(1)).alias("_repeats"))
                 .withColumn("_init", F.lit(False))
+                .withColumn("opened_by", F.col("load_id"))
                 .withColumn("valid_from", F.col("load_ts"))
                 .withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
                 .withColumn("ingestion_timestamp", F.col("load_ts")))
@@ -153,6 +157,7 @@ def replay(batches: DataFrame, spec: HistorySpec, history: DataFrame | None = No
             *cols,
             F.lit(0).cast("bigint").alias("_repeats"),
             F.lit(True).alias("_init"),
+            (F.col("opened_by") if "opened_by" in history.columns else F.lit(None).cast("bigint")).alias("opened_by"),
             "valid_from", "valid_to", "ingestion_timestamp")
         frame = init.unionByName(distinct)
 
@@ -174,18 +179,16 @@ def replay(batches: DataFrame, spec: HistorySpec, history: DataFrame | None = No
     #    closed by the next version of its key.
     versions = classified.filter(F.col("_class").isin("init", "new", "changed"))
     w_ver = Window.partitionBy(*keys).orderBy(*_load_order())
-    next_start = F.lead("load_ts").over(w_ver)
-    versions = versions.withColumn("valid_to", F.coalesce(next_start, F.col("valid_to")))
-    versions = versions.select(*cols, "valid_from", "valid_to",
-                               F.col("valid_to").isNull().alias("is_current"),
-                               "ingestion_timestamp")
-
-    superseded = ranked.filter((F.col("_rank") > 1) & F.col("_first_new"))
-    superseded_rows = superseded.select(
-        *cols, "valid_from", F.col("load_ts").alias("valid_to"),
-        F.lit(False).alias("is_current"), "ingestion_timestamp")
-
-    new_history = versions.unionByName(superseded_rows)
+    versions = versions.withColumn("_next", F.lead(F.struct(*LOAD_COLUMNS)).over(w_ver)).select(
+        *cols, "valid_from", F.coalesce("_next.load_ts", "valid_to").alias("valid_to"), "ingestion_timestamp",
+        "opened_by", F.col("_next.load_id").alias("closed_by"),
+        (F.col("_init") & F.col("_next").isNull()).alias("_untouched"))
+    superseded = ranked.filter((F.col("_rank") > 1) & F.col("_first_new")).select(
+        *cols, "valid_from", F.col("load_ts").alias("valid_to"), "ingestion_timestamp",
+        "opened_by", F.col("load_id").alias("closed_by"), F.lit(False).alias("_untouched"))
+    merged = versions.unionByName(superseded).withColumn("is_current", F.col("valid_to").isNull())
+    changes = merged.filter(~F.col("_untouched")).select(*spec.history_columns, "opened_by", "closed_by")
+    new_history = merged.select(*spec.history_columns)
     if closed is not None:
         new_history = closed.select(*spec.history_columns).unionByName(new_history)
 
@@ -201,15 +204,15 @@ def replay(batches: DataFrame, spec: HistorySpec, history: DataFrame | None = No
         F.when(F.col("_rank") > 1, F.col("_first_new").cast("int")).otherwise(0).alias("_sup"),
     ).groupBy("load_id").agg(F.sum("_repeats").alias("records_processed"),
                              F.sum("_sup").alias("_superseded"))
-    changes = batch_part.groupBy("load_id").agg(
+    verdicts = batch_part.groupBy("load_id").agg(
         F.count_if(F.col("_class").isin("new", "changed")).alias("_opened"),
         F.count_if(F.col("_class") == "changed").alias("records_updated"))
-    load_stats = counts.join(changes, "load_id").select(
+    load_stats = counts.join(verdicts, "load_id").select(
         "load_id",
         F.col("records_processed").cast("bigint"),
         (F.col("_opened") + F.col("_superseded")).cast("bigint").alias("records_inserted"),
         F.col("records_updated").cast("bigint"))
-    return Replay(history=new_history, classes=classes, load_stats=load_stats)
+    return Replay(history=new_history, changes=changes, classes=classes, load_stats=load_stats)
 
 
 def _classify(winners: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -289,15 +292,3 @@ def _classify_strict(winners: DataFrame, spec: HistorySpec) -> DataFrame:
 
     return ordered.mapInArrow(walk, out_schema)
 
-
-def history_at_load(history: DataFrame, load_ts) -> DataFrame:
-    """The history as it stood right after the load at ``load_ts``.
-
-    Versions inserted later are left out, and versions closed later are open
-    again, which is exactly the snapshot that load wrote.
-    """
-    ts = F.lit(load_ts).cast("timestamp_ntz")
-    kept = history.filter(F.col("ingestion_timestamp") <= ts)
-    reopened = F.when(F.col("valid_to") > ts, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("valid_to"))
-    return (kept.withColumn("valid_to", reopened)
-            .withColumn("is_current", F.col("valid_to").isNull()))

@@ -1,11 +1,10 @@
 """Parquet tables and history snapshots under a caller-supplied root folder.
 
-Parquet tables cannot be updated in place, so a history is a sequence of
-immutable *snapshots*: each load writes the whole new history to a fresh
+Parquet tables cannot be updated in place, so what changes is kept as
+immutable *snapshots*: each write goes to a fresh
 folder ``<root>/<table>/v=<seq>``, and Spark's output committer marks a
-finished write with ``_SUCCESS``.  Readers take the highest committed
-version, so a load that fails half-way leaves the previous snapshot as the
-readable one.  File-system calls go through Hadoop's ``FileSystem`` so roots
+finished write with ``_SUCCESS``.  Readers take finished versions only, so a
+write that fails half-way changes nothing that they see.  File-system calls go through Hadoop's ``FileSystem`` so roots
 may be HDFS or object-store paths.
 """
 
@@ -100,6 +99,14 @@ class SnapshotTable:
             return self.ws.spark.createDataFrame([], schema)
         return self.ws.spark.read.schema(schema).parquet(self.version_path(version))
 
+    def read_all(self, schema: T.StructType, versions: list[int]) -> DataFrame:
+        """Several snapshots together; column ``v`` has each row's version."""
+        tagged = T.StructType([*schema.fields, T.StructField("v", T.IntegerType())])
+        if not versions:
+            return self.ws.spark.createDataFrame([], tagged)
+        reader = self.ws.spark.read.schema(tagged)
+        return reader.option("basePath", self.base).parquet(*[self.version_path(v) for v in versions])
+
     def write(self, df: DataFrame, version: int, partition: str | None = "is_current") -> None:
         """Write ``df`` as snapshot ``version``; visible only once committed.
 

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.operators.scd2 import PRICES, PRODUCTS, history_at_load, replay
+from shelfline.operators.history_views import rolled_back
+from shelfline.operators.scd2 import PRICES, PRODUCTS, replay
 from shelfline.plans.inputs import price_loads, product_loads
 from tests.brute_force import apply_loads, rows_to_loads
 from tests.conftest import data_path
@@ -74,14 +75,14 @@ def test_replaying_the_last_batch_changes_nothing(spark):
     assert set(r["class"] for r in second.classes.collect()) == {"unchanged"}
 
 
-def test_history_at_load_is_the_snapshot_of_that_load(spark):
+def test_rolled_back_history_is_the_one_that_load_left(spark):
     rows, _, _ = price_loads(spark, data_path("odd"))
     loads = sorted(r["load_ts"] for r in rows.select("load_ts").distinct().collect())
     middle = loads[len(loads) // 2]
     full = replay(rows, PRICES).history
     upto = replay(rows.filter(F.col("load_ts") <= F.lit(middle)), PRICES).history
     cols = PRICES.history_columns
-    assert (_as_counter(history_at_load(full, middle).collect(), cols)
+    assert (_as_counter(rolled_back(full, middle).collect(), cols)
             == _as_counter(upto.collect(), cols))
 
 

@@ -6,6 +6,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A digit followed by an exponent, anywhere in a text.
+EXPONENT = r"[0-9][eE][-+]?[0-9]"
+# Strings, numbers and what is between them; together they give the whole text.
+TOKENS = r'(?s)"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+|.'
+EXPONENT_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?[eE][-+]?[0-9]+$"
+
+
+def _plain_number(number: Column) -> Column:
+    """A number with an exponent in plain digits, where 38 of them can hold it exactly."""
+    plain = []
+    for scale in (0, 18, 37):
+        exact = number.try_cast(f"decimal(38,{scale})")
+        digits = F.regexp_replace(exact.cast("string"), r"\.0*$|(\.[0-9]*[1-9])0+$", "$1")
+        plain.append(F.when(exact.cast("double") == number.try_cast("double"), digits))
+    return F.coalesce(*plain, number)
+
+
+def without_exponents(text: Column) -> Column:
+    """JSON text with its numbers in plain digits at any depth: ``1e2`` becomes ``100``.
+
+    Few texts have an exponent; the others pass as they are.
+    """
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(TOKENS), F.lit(0)),
+                         lambda token: F.when(token.rlike(EXPONENT_NUMBER), _plain_number(token)).otherwise(token))
+    return F.when(text.rlike(EXPONENT), F.array_join(tokens, "")).otherwise(text)
+
+
 def parse_record(text: Column) -> Column:
     """Parse one JSON text to VARIANT; malformed text gives SQL NULL.
 

@@ -20,12 +20,15 @@ from shelfline.operators.history_views import rolled_back
 from shelfline.operators.report import summary_report
 from shelfline.operators.scd2 import HistorySpec, empty_history, replay
 from shelfline.operators.sequence import dense_index
-from shelfline.schemas import AUDIT, RAW_PRICES, RAW_PRODUCTS, REPORT
+from shelfline.schemas import AUDIT, OUTCOMES, RAW_PRICES, RAW_PRODUCTS, REPORT
+from shelfline.sources.price_files import price_batches, price_outcomes, read_price_csv
+from shelfline.sources.product_feeds import feed_outcomes, loadable_rows, read_feed_files
 from shelfline.tables import SnapshotTable, Workspace
 
 log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "etl_audit_log"
+OUTCOMES_TABLE = "load_outcomes"
 COUNTS = ["records_processed", "records_inserted", "records_updated"]
 # Runs after which a history is written as a whole again.
 RUNS_TO_FOLD = 50
@@ -35,7 +38,11 @@ COMMIT = T.StructType([*AUDIT.fields, T.StructField("load_id", T.LongType()),
 
 
 class BatchLoader:
-    """Append loads into the raw tables and the summary report over them."""
+    """Append loads into the raw tables and the summary report over them.
+
+    Deliveries come as rows, or as files that are listed with their paths.  What became
+    of each file goes to the outcomes table; a failing one doesn't stop the others.
+    """
 
     def __init__(self, ws: Workspace, products: str = "products", prices: str = "prices"):
         self.ws = ws
@@ -43,6 +50,7 @@ class BatchLoader:
         self.prices = prices
         ws.ensure(products, RAW_PRODUCTS)
         ws.ensure(prices, RAW_PRICES)
+        ws.ensure(OUTCOMES_TABLE, OUTCOMES)
 
     def append_products(self, rows: DataFrame) -> None:
         """Append product rows (repeats kept); an empty batch writes nothing."""
@@ -51,6 +59,29 @@ class BatchLoader:
     def append_prices(self, rows: DataFrame) -> None:
         self.ws.append(self.prices, rows.select(*RAW_PRICES.names))
 
+    def load_product_files(self, files: DataFrame) -> None:
+        """Append the feed files listed in ``files``: feed_id, file_name, delivered_at and path."""
+        elements = read_feed_files(self.ws.spark, _paths(files))
+        rows, status = loadable_rows(files, _listed_in(files, elements, "feed_id"))
+        self.append_products(rows)
+        self.record(feed_outcomes(status))
+
+    def load_price_files(self, files: DataFrame) -> None:
+        """Append the CSV files listed in ``files``: price_file_id, distributor, file_name, delivered_at and path."""
+        headers, lines = read_price_csv(self.ws.spark, _paths(files))
+        headers = _listed_in(files, headers, "price_file_id").select("price_file_id", "header")
+        files = files.join(headers, "price_file_id", "left").fillna("", "header")  # no header without any text
+        rows, status = price_batches(files, _listed_in(files, lines, "price_file_id"))
+        self.append_prices(rows)
+        self.record(price_outcomes(status))
+
+    def record(self, outcomes: DataFrame) -> None:
+        """Keep what became of each file."""
+        self.ws.append(OUTCOMES_TABLE, outcomes.select(*OUTCOMES.names))
+
+    def outcomes(self) -> DataFrame:
+        return self.ws.read(OUTCOMES_TABLE, OUTCOMES)
+
     def raw_products(self) -> DataFrame:
         return self.ws.read(self.products, RAW_PRODUCTS)
 
@@ -66,6 +97,21 @@ class BatchLoader:
         return self.ws.spark.read.schema(REPORT).json(folder)
 
 
+def _paths(files: DataFrame) -> list[str]:
+    """The paths to read: one short text for each file, as Spark's readers take them."""
+    return [row.path for row in files.select("path").distinct().collect()]
+
+
+def _listed_in(files: DataFrame, rows: DataFrame, file_id: str) -> DataFrame:
+    """Rows read from files, with the id of their file instead of its path."""
+    def place(path: str) -> F.Column:
+        return F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+
+    read = F.url_decode(F.regexp_replace("file_path", r"\+", "%2B"))
+    return rows.withColumn("_place", read).withColumn("_place", place("_place")).join(
+        files.select(place("path").alias("_place"), file_id), "_place").drop("_place", "file_path")
+
+
 def export_report(report: DataFrame, folder: str) -> None:
     """One JSON document in ``folder``; NULL group values are written as null."""
     (report.coalesce(1).write.mode("overwrite")

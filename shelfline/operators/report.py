@@ -11,14 +11,9 @@ DISTINCT_METRICS = ["unique_product_records", "unique_manufacturers", "unique_ca
                     "unique_price_records", "unique_distributors"]
 
 
-def _group_list(counts: DataFrame, group: str, count: str, name: str) -> DataFrame:
-    """One row holding the per-group counts as an array sorted by group, NULL first.
-
-    Groups are counted first (partial aggregation), so only one small row per
-    group value reaches the final collect.
-    """
-    return counts.agg(
-        F.sort_array(F.collect_list(F.struct(F.col(group), F.col(count)))).alias(name))
+def _groups(condition: F.Column, group: str, count: str) -> F.Column:
+    """The (group, count) pairs of some rows as one array, sorted by group, NULL first."""
+    return F.sort_array(F.collect_list(F.when(condition, F.struct(F.col(group), F.col(count)))))
 
 
 def summary_report(products: DataFrame, prices: DataFrame) -> DataFrame:
@@ -28,26 +23,24 @@ def summary_report(products: DataFrame, prices: DataFrame) -> DataFrame:
     are non-NULL.  Per-category and per-manufacturer counts count rows with
     a non-NULL sku, NULL groups included; per-distributor counts are distinct
     non-NULL skus.
+
+    Each table is read once.  Products are grouped by SKU, manufacturer and category
+    in one pass, and the number of groups is the distinct count.  The distinct
+    (sku, distributor) pairs give all counts over prices.
     """
-    p_scalars = products.agg(
-        F.count_distinct("sku").alias("unique_product_records"),
-        F.count_distinct("manufacturer").alias("unique_manufacturers"),
-        F.count_distinct("category").alias("unique_categories"))
-    q_scalars = prices.agg(
-        F.count_distinct("sku", "distributor").alias("unique_price_records"),
-        F.count_distinct("distributor").alias("unique_distributors"))
-    per_category = _group_list(
-        products.groupBy("category").agg(F.count("sku").alias("product_count")),
-        "category", "product_count", "product_records_per_category")
-    per_distributor = _group_list(
-        prices.groupBy("distributor").agg(F.count_distinct("sku").alias("price_count")),
-        "distributor", "price_count", "price_records_per_distributor")
-    per_manufacturer = _group_list(
-        products.groupBy("manufacturer").agg(F.count("sku").alias("product_count")),
-        "manufacturer", "product_count", "product_records_per_manufacturer")
-    # Every part is exactly one row, so the joins pair single rows.
-    row = (p_scalars.crossJoin(q_scalars).crossJoin(per_category)
-           .crossJoin(per_distributor).crossJoin(per_manufacturer))
+    columns = ["sku", "manufacturer", "category"]
+    grouped = products.groupingSets([[c] for c in columns], *columns).agg(
+        F.count("sku").alias("product_count"), *[(F.grouping(c) == 0).alias(f"by_{c}") for c in columns])
+    product_part = grouped.agg(
+        *[F.count_if(F.col(f"by_{c}") & F.col(c).isNotNull()).alias(name) for c, name in zip(columns, DISTINCT_METRICS)],
+        _groups(F.col("by_category"), "category", "product_count").alias("product_records_per_category"),
+        _groups(F.col("by_manufacturer"), "manufacturer", "product_count").alias("product_records_per_manufacturer"))
+    offered = prices.select("sku", "distributor").distinct().groupBy("distributor").agg(F.count("sku").alias("price_count"))
+    price_part = offered.agg(
+        F.coalesce(F.sum(F.when(F.col("distributor").isNotNull(), F.col("price_count"))), F.lit(0)).alias("unique_price_records"),
+        F.count("distributor").alias("unique_distributors"),
+        _groups(F.lit(True), "distributor", "price_count").alias("price_records_per_distributor"))
+    row = product_part.crossJoin(price_part)  # both are single rows
     return row.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in REPORT.fields])
 
 
@@ -57,24 +50,18 @@ def approx_distinct_counts(products: DataFrame, prices: DataFrame, rsd: float =
     Rows: (metric, distributor, value); the five report metrics with
     distributor NULL, and ``price_count`` per distributor value (NULL
     included).  ``rsd`` is the relative standard deviation of the sketch.
+    Distributors share no (sku, distributor) pair, so the pairs are the sum of their SKUs.
     """
-    pair = F.when(F.col("sku").isNotNull() & F.col("distributor").isNotNull(),
-                  F.struct("sku", "distributor"))
-    p = products.agg(
-        F.approx_count_distinct("sku", rsd).alias("unique_product_records"),
-        F.approx_count_distinct("manufacturer", rsd).alias("unique_manufacturers"),
-        F.approx_count_distinct("category", rsd).alias("unique_categories"))
-    q = prices.agg(
-        F.approx_count_distinct(pair, rsd).alias("unique_price_records"),
-        F.approx_count_distinct("distributor", rsd).alias("unique_distributors"))
-    scalars = p.crossJoin(q).select(F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.lit(None).cast("string").alias("distributor"),
-                 F.col(m).cast("double").alias("value")) for m in DISTINCT_METRICS])).alias("r")
-    ).select("r.*")
-    per_dist = prices.groupBy("distributor").agg(
-        F.approx_count_distinct("sku", rsd).cast("double").alias("value")).select(
-        F.lit("price_count").alias("metric"), "distributor", "value")
-    return scalars.unionByName(per_dist)
+    product_part = products.agg(*[F.approx_count_distinct(c, rsd).alias(name) for c, name in
+                                  zip(["sku", "manufacturer", "category"], DISTINCT_METRICS)])
+    offered = prices.groupBy("distributor").agg(F.approx_count_distinct("sku", rsd).cast("double").alias("value"))
+    price_part = offered.agg(
+        F.coalesce(F.sum(F.when(F.col("distributor").isNotNull(), F.col("value"))), F.lit(0)).alias("unique_price_records"),
+        F.count("distributor").alias("unique_distributors"),
+        F.collect_list(F.struct(F.lit("price_count").alias("metric"), "distributor", "value")).alias("price_counts"))
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(None).cast("string").alias("distributor"),
+                                 F.col(m).cast("double").alias("value")) for m in DISTINCT_METRICS])
+    return product_part.crossJoin(price_part).select(F.inline(F.concat(metrics, "price_counts")))
 
 
 def flatten_report(report: DataFrame) -> DataFrame:

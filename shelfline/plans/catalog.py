@@ -11,15 +11,22 @@ from shelfline.operators.report import summary_report as report_of
 from shelfline.operators.scd2 import PRICES, PRODUCTS, replay
 from shelfline.plans.inputs import fresh_workspace, price_loads, product_loads
 from shelfline.schemas import REPORT
+from shelfline.sources.price_files import price_outcomes
+from shelfline.sources.product_feeds import feed_outcomes
 
 
-def _raw_tables(spark: SparkSession, data_dir: str) -> BatchLoader:
-    """Append every product feed, then every price file, to new raw tables."""
+def _raw_tables(spark: SparkSession, data_dir: str, outcomes: bool = False) -> BatchLoader:
+    """Append every product feed, then every price file, to new raw tables.
+
+    With ``outcomes``, also record which of them loaded, were empty or failed.
+    """
     loader = BatchLoader(fresh_workspace(spark, "raw"))
-    products, _, _ = product_loads(spark, data_dir)
+    products, feeds, _ = product_loads(spark, data_dir)
     loader.append_products(products)
-    prices, _, _ = price_loads(spark, data_dir)
+    prices, files, _ = price_loads(spark, data_dir)
     loader.append_prices(prices)
+    if outcomes:
+        loader.record(feed_outcomes(feeds).unionByName(price_outcomes(files)))
     return loader
 
 
@@ -29,8 +36,8 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load everything into empty raw tables, report, and export the report as JSON."""
-    loader = _raw_tables(spark, data_dir)
+    """Load everything into empty raw tables, record failures, report, and export the report as JSON."""
+    loader = _raw_tables(spark, data_dir, outcomes=True)
     report = loader.report()
     export_report(report, loader.ws.path("report"))
     return report

@@ -30,12 +30,21 @@ def price_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
             _read(spark, data_dir, "price_lines", PRICE_LINES))
 
 
-def product_loads(spark: SparkSession, data_dir: str):
+def _without(held: DataFrame | None, files: DataFrame, parts: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Deliveries and their parts without those that a history holds already."""
+    if held is None:
+        return files, parts
+    done = held.select(F.col("load_id").alias(key))
+    return files.join(done, key, "left_anti"), parts.join(done, key, "left_anti")
+
+
+def product_loads(spark: SparkSession, data_dir: str, held: DataFrame | None = None):
     """Product rows of loaded feeds tagged with their load, and every feed's status.
 
-    Feeds load in (delivered_at, feed_id) order with T = delivered_at.
+    Feeds load in (delivered_at, feed_id) order with T = delivered_at.  Those in ``held``
+    (by load_id) are left out before anything is parsed.
     """
-    feeds, records = product_tables(spark, data_dir)
+    feeds, records = _without(held, *product_tables(spark, data_dir), "feed_id")
     rows, status = feed_batches(feeds, records)
     rows = rows.withColumns({"load_ts": F.col("delivered_at"), "load_id": F.col("feed_id")})
     loads = status.filter(F.col("status").isin("loaded", "failed")).select(
@@ -44,9 +53,9 @@ def product_loads(spark: SparkSession, data_dir: str):
     return rows, status, loads
 
 
-def price_loads(spark: SparkSession, data_dir: str):
-    """Price rows of loaded files tagged with their load, and every file's status."""
-    files, lines = price_tables(spark, data_dir)
+def price_loads(spark: SparkSession, data_dir: str, held: DataFrame | None = None):
+    """As :func:`product_loads`, for price files."""
+    files, lines = _without(held, *price_tables(spark, data_dir), "price_file_id")
     rows, status = price_batches(files, lines)
     rows = rows.withColumns({"load_ts": F.col("delivered_at"), "load_id": F.col("price_file_id")})
     loads = status.filter(F.col("status").isin("loaded", "failed")).select(

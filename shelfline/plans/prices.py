@@ -114,31 +114,18 @@ def load_prices_incremental_batched(spark: SparkSession, data_dir: str) -> DataF
     return _history_job(spark, tagged, loads).history().select(*PRICES.history_columns)
 
 
-def daily_runs(rows: DataFrame, status: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Files of each UTC day in delivery order, cut at the day's first failing file.
-
-    Files after the first failure of their day are neither loaded nor
-    audited; the failing file itself is audited as an error.
-    """
-    day = F.to_date("delivered_at")
-    order = F.struct("delivered_at", "price_file_id")
-    first_fail = (status.filter(F.col("status") == "failed")
-                  .groupBy(day.alias("_day")).agg(F.min(order).alias("_stop")))
-    kept = (status.withColumn("_day", day).join(first_fail, "_day", "left")
-            .filter(F.col("_stop").isNull() | (order <= F.col("_stop"))))
-    loads = kept.filter(F.col("status").isin("loaded", "failed")).select(
-        F.col("price_file_id").alias("load_id"), F.col("delivered_at").alias("load_ts"),
-        "status", "reason")
-    run_rows = rows.join(kept.filter(F.col("status") == "loaded").select("price_file_id"),
-                         "price_file_id", "left_semi")
-    return run_rows, loads
+def _daily_job(spark: SparkSession, data_dir: str):
+    """Load each day's files up to the first failing one; returns the loader and every file's status."""
+    rows, status, loads = price_loads(spark, data_dir)
+    loader = HistoryLoader(fresh_workspace(spark, "prices"), PRICES, "stg_prices")
+    loader.run_daily(rows, loads)
+    return loader, status
 
 
 def multi_distributor_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily runs of price loads; a day's first failing file stops the rest of that day."""
-    rows, status, _ = price_loads(spark, data_dir)
-    run_rows, loads = daily_runs(rows, status)
-    return _history_job(spark, run_rows, loads).history().select(*PRICES.history_columns)
+    loader, _ = _daily_job(spark, data_dir)
+    return loader.history().select(*PRICES.history_columns)
 
 
 def run_report(files: DataFrame) -> DataFrame:
@@ -164,9 +151,8 @@ def run_report(files: DataFrame) -> DataFrame:
 
 def daily_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each day's price loads up to the first failing file, and report on every run."""
-    rows, status, _ = price_loads(spark, data_dir)
-    run_rows, loads = daily_runs(rows, status)
-    done = _history_job(spark, run_rows, loads).loads().select(
+    loader, status = _daily_job(spark, data_dir)
+    done = loader.loads().select(
         F.col("load_id").alias("price_file_id"), F.col("status").alias("outcome"), "records_processed")
     return run_report(status.select("price_file_id", "delivered_at").join(done, "price_file_id", "left"))
 
@@ -202,10 +188,10 @@ def backfill_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_price_loads(spark: SparkSession, data_dir: str, loads_per_run: int = 4) -> DataFrame:
     """Price history replay run as a series of restarts (see resume_product_loads)."""
-    rows, _, loads = price_loads(spark, data_dir)
     ws = fresh_workspace(spark, "prices-resume")
     while True:
         loader = HistoryLoader(ws, PRICES, "stg_prices")
+        rows, _, loads = price_loads(spark, data_dir, loader.loads())
         if loader.replay(rows, loads, max_loads=loads_per_run) is None:
             break
     return loader.history().select(*PRICES.history_columns)

@@ -147,10 +147,10 @@ def resume_product_loads(spark: SparkSession, data_dir: str, loads_per_run: int
     stops; the series ends when every feed is complete.  The final history
     equals an uninterrupted replay.
     """
-    rows, _, loads = product_loads(spark, data_dir)
     ws = fresh_workspace(spark, "products-resume")
     while True:
         loader = HistoryLoader(ws, PRODUCTS, "stg_products")
+        rows, _, loads = product_loads(spark, data_dir, loader.loads())
         if loader.replay(rows, loads, max_loads=loads_per_run) is None:
             break
     return loader.history().select(*PRODUCTS.history_columns)

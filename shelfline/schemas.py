@@ -58,6 +58,17 @@ AUDIT = T.StructType([
     T.StructField("error_message", T.StringType()),
 ])
 
+# What became of each delivered file of a batch job.
+OUTCOMES = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("file_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("distributor", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("rows_loaded", T.LongType()),
+    T.StructField("error", T.StringType()),
+])
+
 REPORT = T.StructType([
     T.StructField("unique_product_records", T.LongType()),
     T.StructField("unique_manufacturers", T.LongType()),

@@ -7,7 +7,7 @@ and either loads all of its lines or none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,10 +68,17 @@ def price_batches(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFr
     return rows, status
 
 
-# ``surplus`` is a fifth cell.  No valid file has one: it is added to the header,
-# or to the line's quantity, and so fails the file.
+def price_outcomes(status: DataFrame) -> DataFrame:
+    """What became of each price file, as rows of OUTCOMES."""
+    return status.select(
+        F.lit("price").alias("kind"), F.col("price_file_id").alias("file_id"), "file_name", "distributor", "status",
+        F.when(F.col("status") == "loaded", F.col("lines")).otherwise(0).cast("bigint").alias("rows_loaded"),
+        F.col("reason").alias("error"))
+
+
+# Spark keeps the text of a line in the last column if the line has another number of cells.
 CSV_CELLS = T.StructType([T.StructField(n, T.StringType())
-                          for n in ["manufacturer", "sku", "price", "quantity", "surplus"]])
+                          for n in ["manufacturer", "sku", "price", "quantity", "_corrupt_record"]])
 
 
 def read_price_csv(spark: SparkSession, paths: list[str] | str) -> tuple[DataFrame, DataFrame]:
@@ -81,28 +88,31 @@ def read_price_csv(spark: SparkSession, paths: list[str] | str) -> tuple[DataFra
     ``lines``: file_path, line_no, manufacturer, sku, price, quantity, cells as
     text after unquoting (doubled quotes are escapes).  Each file is read by
     one task (quoted cells may span lines), which keeps its row order, so
-    the first row of a file is its header.
+    the first row of a file is its header.  A file without any text has no rows.
     """
     raw = (spark.read.schema(CSV_CELLS)
            .csv(paths, header=False, multiLine=True, escape='"', quote='"',
                 mode="PERMISSIVE")
            .select(F.col("_metadata.file_path").alias("file_path"),
                    F.monotonically_increasing_id().alias("_row"), *CSV_CELLS.names))
-    return _split_header(raw)
+    return split_header(raw)
 
 
-def _split_header(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    from pyspark.sql import Window
+def split_header(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Headers and data lines of CSV rows (``file_path``, ``_row`` and the cells).
+
+    A header with too few or too many cells is given as it stands in the file.  A data line
+    with more than four cells gets its whole text as quantity, which fails the file.
+    """
     w = Window.partitionBy("file_path").orderBy("_row")
     numbered = raw.withColumn("_n", F.row_number().over(w))
+    cells, line = CSV_CELLS.names[:-1], F.col("_corrupt_record")
     headers = numbered.filter(F.col("_n") == 1).select(
-        "file_path",
-        F.concat_ws(",", *[F.col(c) for c in CSV_CELLS.names]).alias("header"))
+        "file_path", F.coalesce(line, F.concat_ws(",", *[F.coalesce(c, F.lit("")) for c in cells])).alias("header"))
+    commas = F.length(F.regexp_replace(F.regexp_replace(line, '"[^"]*"', ""), "[^,]", ""))
     lines = numbered.filter(F.col("_n") > 1).select(
         "file_path", (F.col("_n") - 1).cast("int").alias("line_no"),
         F.coalesce(F.col("manufacturer"), F.lit("")).alias("manufacturer"),
         F.coalesce(F.col("sku"), F.lit("")).alias("sku"),
-        F.col("price"),
-        F.when(F.col("surplus").isNull(), F.col("quantity"))
-        .otherwise(F.concat_ws(",", F.coalesce("quantity", F.lit("")), "surplus")).alias("quantity"))
+        F.col("price"), F.when(commas > 3, line).otherwise(F.col("quantity")).alias("quantity"))
     return headers, lines

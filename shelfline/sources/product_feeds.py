@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.json_fields import as_canonical_json, as_text, field, parse_record
+from shelfline.functions.json_fields import as_canonical_json, as_text, field, parse_record, without_exponents
 from shelfline.functions.timestamps import with_iso_utc
 from shelfline.schemas import RAW_PRODUCTS, REQUIRED_PRODUCT_KEYS
 
@@ -64,7 +64,8 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def parse_elements(records: DataFrame, keep: list[str]) -> DataFrame:
     """Parse each ``record``; return the columns to keep, ``json_ok`` and the element columns."""
-    parsed = records.select(*keep, parse_record(F.col("record")).alias("doc"))
+    plain = records.select(*keep, without_exponents(F.col("record")).alias("record"))
+    parsed = plain.select(*keep, parse_record(F.col("record")).alias("doc"))
     return with_element_columns(parsed.withColumn("json_ok", F.col("doc").isNotNull()), "doc")
 
 
@@ -96,7 +97,7 @@ def feed_status(feeds: DataFrame, elements: DataFrame) -> DataFrame:
     )
 
 
-def feed_batches(feeds: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def loadable_rows(feeds: DataFrame, elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of every loadable feed, and the status of every feed.
 
     Returns ``(rows, status)``.  ``rows`` holds feed_id, delivered_at and the
@@ -105,7 +106,7 @@ def feed_batches(feeds: DataFrame, records: DataFrame) -> tuple[DataFrame, DataF
     """
     # Status and rows both need the parsed elements: parse once, keep the
     # result in the checkpoint folder, and read it twice.
-    elements = parse_records(records).checkpoint()
+    elements = elements.checkpoint()
     status = feed_status(feeds, elements)
     loaded = status.filter(F.col("status") == "loaded").select("feed_id", "delivered_at")
     rows = (elements.filter("complete")
@@ -114,6 +115,20 @@ def feed_batches(feeds: DataFrame, records: DataFrame) -> tuple[DataFrame, DataF
     return rows, status
 
 
+def feed_batches(feeds: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`loadable_rows` of feeds whose elements are a table."""
+    return loadable_rows(feeds, parse_records(records))
+
+
+def feed_outcomes(status: DataFrame) -> DataFrame:
+    """What became of each feed, as rows of OUTCOMES."""
+    return status.select(
+        F.lit("product").alias("kind"), F.col("feed_id").alias("file_id"), "file_name",
+        F.lit(None).cast("string").alias("distributor"), "status",
+        F.when(F.col("status") == "loaded", F.col("complete")).otherwise(0).cast("bigint").alias("rows_loaded"),
+        F.col("reason").alias("error"))
+
+
 def dropped_records(feeds: DataFrame, records: DataFrame) -> DataFrame:
     """Elements of valid-JSON feeds lacking a required key, with the keys missing."""
     elements = parse_records(records)
@@ -174,5 +189,9 @@ def read_feed_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     that is not valid JSON has a row with ``json_ok`` false.  Each file
     is split by one task, so parallelism comes from the number of files.
     """
-    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value")
-    return parse_elements(split_feed_files(files), ["file_path", "position"])
+    path = F.col("_metadata.file_path").alias("file_path")
+    files = spark.read.text(paths, wholetext=True).select(path, "value")
+    # The text reader skips files of no bytes, which aren't valid JSON either.
+    bare = spark.read.format("binaryFile").load(paths).where("length = 0").select(
+        path, F.lit(0).alias("position"), F.lit(None).cast("string").alias("record"))
+    return parse_elements(split_feed_files(files).unionByName(bare), ["file_path", "position"])

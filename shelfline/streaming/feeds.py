@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfline.jobs import HistoryLoader
 from shelfline.operators.scd2 import PRICES, PRODUCTS
 from shelfline.schemas import RAW_PRICES, RAW_PRODUCTS
-from shelfline.sources.price_files import (CSV_CELLS, _split_header, file_status, price_batches)
+from shelfline.sources.price_files import (CSV_CELLS, split_header, file_status, price_batches)
 from shelfline.sources.product_feeds import RAW_COLUMNS, feed_status, parse_elements, split_feed_files
 from shelfline.tables import Workspace
 
@@ -65,7 +65,7 @@ def product_rows_of_batch(batch: DataFrame, manifest: DataFrame):
 def price_rows_of_batch(batch: DataFrame, manifest: DataFrame):
     """Rows and file status of the price files in one micro-batch."""
     raw = batch.select("file_path", F.monotonically_increasing_id().alias("_row"), *CSV_CELLS.names)
-    headers, lines = _split_header(raw)
+    headers, lines = split_header(raw)
     keyed = manifest.select("file_key", "price_file_id", "distributor", "file_name", "delivered_at")
     files = headers.withColumn("file_key", file_key()).join(keyed, "file_key")
     lines = lines.withColumn("file_key", file_key()).join(keyed.select("file_key", "price_file_id"),

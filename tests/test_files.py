@@ -4,9 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from shelfline.functions.json_fields import parse_record
+from shelfline.functions.json_fields import as_canonical_json, as_text, parse_record, without_exponents
+from shelfline.jobs import BatchLoader
 from shelfline.sources.price_files import price_batches, read_price_csv
 from shelfline.sources.product_feeds import array_elements, read_feed_files
+from shelfline.tables import Workspace
 
 # A made-up product record.
 RECORD = ('{"Manufacturer": "Acme", "SKU": "A-%d", "Category": "Tools", "Title": "Hammer", "Details": "%s", '
@@ -50,3 +52,37 @@ def test_surplus_columns_fail_a_price_file(spark, scratch_dir):
                            "header", F.lit("2024-01-01").cast("timestamp_ntz").alias("delivered_at"))
     _, status = price_batches(files, lines.withColumn("price_file_id", name))
     assert {r.price_file_id: r.reason for r in status.collect()} == {"a": "bad_header", "b": "bad_quantity", "c": None}
+
+
+def test_numbers_print_as_shortest_decimals(spark):
+    texts = {"1e2": "100", "1.0e0": "1", "-2.50E+1": "-25", "1.5e-7": "0.00000015", "12.25e1": "122.5", "0e5": "0", "7": "7",
+             "1.0": "1", '"1e2"': "1e2", '{"b": [1e2, "x 1e2 \\" 3E4"], "a": {"c": 2E-2}}': '{"a":{"c":0.02},"b":[100,"x 1e2 \\" 3E4"]}',
+             '"open 1e2': None, "[1e2": None, "1e": None, "01e2": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("doc", parse_record(without_exponents(F.col("t"))))
+    found = {r.t: r.text if r.t.startswith(('"', "-")) or r.t[0].isdigit() else r.json for r in
+             rows.select("t", as_text(F.col("doc")).alias("text"), as_canonical_json(F.col("doc")).alias("json")).collect()}
+    assert found == texts
+
+
+def test_files_load_from_their_paths(spark, scratch_dir):
+    # Made-up deliveries; names repeat, so the folders tell files apart.
+    header = "Manufacturer,SKU,Price,Quantity"
+    texts = {"1/a+b c.csv": header + '\n"Acme, Inc.",A-1,1.5,2\nAcme,A-2,N/A\n', "2/a+b c.csv": header + "\n", "3/p.csv": "",
+             "4/p.csv": header + ",\nAcme,A-1,1.5,2,\n", "5/p.csv": header + "\nAcme,A-1,1.5,,\n",
+             "1/f.json": f"[{RECORD % (1, 'x')},\n{RECORD % (1, 'x')}]", "2/f.json": "[]", "3/f.json": "", "4/f.json": "[1, "}
+    for name, text in texts.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch_dir, "in", name)), exist_ok=True)
+        with open(os.path.join(scratch_dir, "in", name), "w") as file:
+            file.write(text)
+    listed = spark.createDataFrame([(int(n[0]), n, f"{scratch_dir}/in/{n}") for n in texts], "id long, file_name string, path string").withColumns(
+        {"delivered_at": F.lit("2024-01-01").cast("timestamp_ntz"), "distributor": F.lit("North")})
+    loader = BatchLoader(Workspace(spark, f"{scratch_dir}/tables"))
+    loader.load_price_files(listed.where("file_name LIKE '%csv'").withColumnRenamed("id", "price_file_id"))
+    loader.load_product_files(listed.where("file_name LIKE '%json'").withColumnRenamed("id", "feed_id"))
+    found = {(r.kind, r.file_id): (r.status, r.rows_loaded, r.error) for r in loader.outcomes().collect()}
+    assert found == {("price", 1): ("loaded", 2, None), ("price", 2): ("empty", 0, None), ("price", 3): ("failed", 0, "bad_header"),
+                     ("price", 4): ("failed", 0, "bad_header"), ("price", 5): ("failed", 0, "bad_quantity"),
+                     ("product", 1): ("loaded", 2, None), ("product", 2): ("empty", 0, None),
+                     ("product", 3): ("failed", 0, "invalid_json"), ("product", 4): ("failed", 0, "invalid_json")}
+    assert sorted((r.manufacturer, r.price, r.quantity) for r in loader.raw_prices().collect()) == [("Acme", None, None), ("Acme, Inc.", 1.5, 2)]
+    assert loader.raw_products().count() == 2

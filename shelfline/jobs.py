@@ -22,7 +22,7 @@ from shelfline.operators.scd2 import HistorySpec, empty_history, replay
 from shelfline.operators.sequence import dense_index
 from shelfline.schemas import AUDIT, OUTCOMES, RAW_PRICES, RAW_PRODUCTS, REPORT
 from shelfline.sources.price_files import price_batches, price_outcomes, read_price_csv
-from shelfline.sources.product_feeds import feed_outcomes, loadable_rows, read_feed_files
+from shelfline.sources.product_feeds import feed_outcomes, loadable_rows, parse_elements, read_feed_files
 from shelfline.tables import SnapshotTable, Workspace
 
 log = logging.getLogger(__name__)
@@ -61,8 +61,13 @@ class BatchLoader:
 
     def load_product_files(self, files: DataFrame) -> None:
         """Append the feed files listed in ``files``: feed_id, file_name, delivered_at and path."""
-        elements = read_feed_files(self.ws.spark, _paths(files))
-        rows, status = loadable_rows(files, _listed_in(files, elements, "feed_id"))
+        paths, spark = _paths(files), self.ws.spark
+        elements = _listed_in(files, read_feed_files(spark, paths), "feed_id")
+        # Spark's readers skip files without any bytes, which aren't valid JSON.
+        filled = spark.read.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("file_path"))
+        bare = files.join(_listed_in(files, filled, "feed_id"), "feed_id", "left_anti").select(
+            "feed_id", F.lit(0).alias("position"), F.lit(None).cast("string").alias("record"))
+        rows, status = loadable_rows(files, elements.unionByName(parse_elements(bare, ["feed_id", "position"])))
         self.append_products(rows)
         self.record(feed_outcomes(status))
 

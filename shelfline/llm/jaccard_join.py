@@ -214,7 +214,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``class_id`` is the smallest key among the documents that links connect.
     ``n_links`` counts the other documents at or above the threshold, copies included.
     """
-    sets = stage(shingle_sets(docs, key, text), "sets")
+    sets = stage(shingle_sets(docs, key, text).drop("shingles"), "sets")
     named = sets.where("set_id IS NOT NULL")
     nodes = stage(named.groupBy("set_id").agg(F.min(key).alias("first"), F.count("*").alias("copies"),
                                               F.first("signature").alias("signature")), "nodes")
@@ -223,7 +223,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         {"vertex": "set_id", "root": "candidate"}), "candidates")
     sizes = groups.groupBy("candidate").agg(F.count("*").alias("n"))
     members = stage(groups.join(sizes, "candidate").join(nodes.drop("signature"), "set_id"), "members")
-    full = (maybe_in(named, members, "set_id").select("set_id", F.col(key).alias("first"), "shingles")
+    # Only candidates need their full sets, so those are made again rather than kept for all.
+    wanted = maybe_in(docs.select(key, text), members.select(F.col("first").alias(key)), key)
+    full = (shingle_sets(wanted, key, text).select("set_id", F.col(key).alias("first"), "shingles")
             .join(members, ["set_id", "first"]).dropDuplicates(["set_id"]))
     linked = stage(_verified(full, threshold), "linked")
     counts = linked.groupBy("set_id").agg(F.sum("links").alias("links"))

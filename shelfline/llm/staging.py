@@ -16,9 +16,24 @@ from shelfline.session import checkpoint_root
 FILTER_BUCKETS = 1 << 18
 
 
+# Every path that this process has made with ``new_folder``, in order.
+FOLDERS: list[str] = []
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh path in the cluster's shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    FOLDERS.append(f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}")
+    return FOLDERS[-1]
+
+
+def drop_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete work tables that this process made and that no unfinished result needs."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for folder in folders:
+        if folder in FOLDERS:
+            FOLDERS.remove(folder)
+            path = hadoop.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

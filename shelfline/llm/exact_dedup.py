@@ -27,6 +27,8 @@ from shelfline.llm.staging import maybe_in, new_folder, stage
 FILES_PER_BATCH = 10_000
 
 _STATE_SETTINGS = {
+    # Each open database takes 4 MB of local disk at least, so none stays open after its commit.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 # fraction, then an optional zone: 'Z', or an offset +hh:mm, +hhmm or +hh.
 ISO_DATETIME = (
     r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)"
-    r"(Z|z|[+-]\d{2}(?::?\d{2})?)?$"
+    r"(Z|z|[+-]\d{2}(?::?[0-5]\d)?)?$"
 )
+# The same without separators: 20240301T100000.
+BASIC_DATETIME = r"^(\d{4})(\d{2})(\d{2})([T ])(\d{2})(\d{2})(\d{2})(?=[.Zz+-]|$)"
+
+
+def _separated(text: Column) -> Column:
+    """Basic forms with the separators of the extended one."""
+    return F.regexp_replace(text, BASIC_DATETIME, "$1-$2-$3$4$5:$6:$7")
 
 
 def parse_iso_utc(text: Column) -> Column:
@@ -21,6 +28,7 @@ def parse_iso_utc(text: Column) -> Column:
     impossible date or time, NULL -- gives NULL, so callers can fail the
     load.  The result does not depend on the session time zone.
     """
+    text = _separated(text)
     date_part = F.regexp_extract(text, ISO_DATETIME, 1)
     time_part = F.regexp_extract(text, ISO_DATETIME, 2)
     zone = F.regexp_extract(text, ISO_DATETIME, 3)
@@ -42,8 +50,8 @@ def with_iso_utc(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Add ``out_col`` = :func:`parse_iso_utc` of ``text_col``, extracting each
     part of the text once (the column form repeats the extraction for every
     use of a part)."""
-    text = F.col(text_col)
-    staged = df.withColumns({
+    text = F.col("_ts_full")
+    staged = df.withColumn("_ts_full", _separated(F.col(text_col))).withColumns({
         "_ts_date": F.regexp_extract(text, ISO_DATETIME, 1),
         "_ts_time": F.regexp_extract(text, ISO_DATETIME, 2),
         "_ts_zone": F.regexp_extract(text, ISO_DATETIME, 3),
@@ -62,4 +70,4 @@ def with_iso_utc(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     value = F.when(F.col("_ts_ok") & (F.abs(F.col("_ts_offset")) < 24 * 60),
                    F.timestamp_add("MINUTE", -F.col("_ts_offset"), F.col("_ts_local")))
     return staged.withColumn(out_col, value).drop(
-        "_ts_date", "_ts_time", "_ts_zone", "_ts_ok", "_ts_local", "_ts_offset")
+        "_ts_full", "_ts_date", "_ts_time", "_ts_zone", "_ts_ok", "_ts_local", "_ts_offset")

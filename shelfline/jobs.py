@@ -66,8 +66,8 @@ class BatchLoader:
         # Spark's readers skip files without any bytes, which aren't valid JSON.
         filled = spark.read.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("file_path"))
         bare = files.join(_listed_in(files, filled, "feed_id"), "feed_id", "left_anti").select(
-            "feed_id", F.lit(0).alias("position"), F.lit(None).cast("string").alias("record"))
-        rows, status = loadable_rows(files, elements.unionByName(parse_elements(bare, ["feed_id", "position"])))
+            "feed_id", F.lit(None).cast("string").alias("record"))
+        rows, status = loadable_rows(files, elements.unionByName(parse_elements(bare, ["feed_id"])))
         self.append_products(rows)
         self.record(feed_outcomes(status))
 

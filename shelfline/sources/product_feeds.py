@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from shelfline.functions.json_fields import as_canonical_json, as_text, field, parse_record, without_exponents
 from shelfline.functions.timestamps import with_iso_utc
 from shelfline.schemas import RAW_PRODUCTS, REQUIRED_PRODUCT_KEYS
+from shelfline.sources.large_feeds import array_parts
 
 RAW_COLUMNS = [f.name for f in RAW_PRODUCTS.fields]
+# Feed files above this many bytes are split by many tasks.
+LARGE_FILE = 256 << 20
 
 
 def with_element_columns(df: DataFrame, doc_col: str = "doc") -> DataFrame:
@@ -182,12 +185,14 @@ def split_feed_files(files: DataFrame) -> DataFrame:
     return files.select("file_path", "value").mapInArrow(run, "file_path string, position int, record string")
 
 
-def read_feed_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def read_feed_files(spark: SparkSession, paths: list[str] | str, large: int = LARGE_FILE) -> DataFrame:
     """Read product feed files (each one JSON array) into element rows.
 
-    Returns file_path, position, json_ok and the element columns; a file
-    that is not valid JSON has a row with ``json_ok`` false.  Each file
-    is split by one task, so parallelism comes from the number of files.
+    Returns file_path, json_ok and the element columns; a file that is not valid JSON
+    has a row with ``json_ok`` false.  Files above ``large`` bytes are split by many
+    tasks, each other file by one.
     """
-    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value")
-    return parse_elements(split_feed_files(files), ["file_path", "position"])
+    size = F.col("_metadata.file_size")
+    files = spark.read.text(paths, wholetext=True).where(size <= large).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    parts = array_parts(spark.read.text(paths, lineSep="}").where(size > large))
+    return parse_elements(split_feed_files(files.unionByName(parts)), ["file_path"])

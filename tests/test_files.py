@@ -1,5 +1,6 @@
 """Feed and price files: strict parsing, files of any size, and surplus columns."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -38,6 +39,40 @@ def test_feed_file_above_128_mib(spark, scratch_dir):
     assert rows.where("json_ok AND complete AND ts_ok").count() == 136
 
 
+def _records(spark, folder, large):
+    """The elements of each file of a folder, in no order; None for a file that is not valid JSON."""
+    found = {}
+    for r in read_feed_files(spark, folder, large).collect():
+        found.setdefault(r.file_path.rpartition("/")[2], []).append(r)
+    return {name: sorted(str(r[2:]) for r in rows) if all(r.json_ok for r in rows) else None for name, rows in found.items()}
+
+
+def test_blocks_of_a_large_file_give_the_same_elements(spark, scratch_dir):
+    # Made-up records with braces, quotes and escapes inside strings, and elements that are no objects.
+    odd = ['},{', '"', '\\', '\\"}', '{"a": "}"}', 'x' * 700, '', 'é漢🙂}', ']', '[{']
+    rows = [{"Manufacturer": i, "SKU": "s", "Category": "c", "Title": odd[i % 10], "UpdatedOnUTC": "2024-01-01",
+             "Details": [{"n": {"}": odd[i * 7 % 10]}}, {}]} for i in range(400)]
+    rows[50:50] = [1, "},{", [{"a": 1}, [{}]], None, {}]
+    texts = {"compact": json.dumps(rows, separators=(",", ":")), "spread": "\n " + json.dumps(rows, indent=2, ensure_ascii=False) + "\n",
+             "no-objects": json.dumps([1, "a" * 3000, [2]]), "empty": " [ ] ", "nested": json.dumps([rows]), "last": json.dumps(rows + [7])}
+    good = json.dumps(rows)
+    broken = {"cut": good[:9000], "comma": good[:-1] + ",]", "first": "[," + good[1:], "missing": good.replace("}, {", "} {", 1),
+              "double": good.replace("}, {", "},, {", 1), "after": good + "]", "two": good + good, "bare": good[1:-1], "object": json.dumps(rows[0]),
+              "quote": good.replace('"SKU"', '"SKU', 1), "closed": good.replace("}, {", "}], {", 1)}
+    for name, text in {**texts, **broken}.items():
+        with open(os.path.join(scratch_dir, name), "w") as file:
+            file.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = _records(spark, scratch_dir, 0)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == _records(spark, scratch_dir, 1 << 30)
+    assert {name for name, rows in found.items() if rows is None} == set(broken)
+    assert len(found["compact"]) == 405 and set(texts) - set(found) == {"empty"}
+
+
 def test_surplus_columns_fail_a_price_file(spark, scratch_dir):
     # Made-up price lists: one with a fifth column, one with a fifth cell, one valid.
     texts = {"a": "manufacturer,sku,price,quantity,discount\nAcme,A-1,1.5,2,3\n",

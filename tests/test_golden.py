@@ -54,7 +54,8 @@ def test_timestamp_forms(spark):
         "2024-01-04T10:00:00-14:00": D(2024, 1, 5), "2024-01-05T00:00:00.250Z": D(2024, 1, 5, 0, 0, 0, 250000),
         "2024-01-05T00:00:00": D(2024, 1, 5), "2024-01-05 00:00:00": D(2024, 1, 5),
         "2024-01-05": None, "not a date": None, "2024-13-01T00:00:00Z": None,
-        "2024-01-05T24:00:00Z": None, "": None,
+        "2024-01-05T24:00:00Z": None, "": None, "2024-01-05T00:00:00+01:75": None,
+        "20240105T020000+0200": D(2024, 1, 5), "20240105T000000.250": D(2024, 1, 5, 0, 0, 0, 250000), "20240105T0000001": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r["s"]: r["t"] for r in df.select("s", parse_iso_utc(F.col("s")).alias("t")).collect()}
@@ -144,7 +145,7 @@ def test_staged_timestamp_parse_matches_column_form(spark):
     from shelfline.functions.timestamps import parse_iso_utc, with_iso_utc
     texts = ["2024-01-05T02:00:00+02:00", "2024-01-04T10:00:00-14:00", "2024-01-05T00:00:00+0530",
              "2024-01-05T00:00:00+05", "2024-01-05T00:00:00.123456Z", "2024-01-05T00:00", "x", None,
-             "2024-01-05T00:00:00+25:00"]
+             "2024-01-05T00:00:00+25:00", "20240105T020000+0200", "2024-01-05T00:00:00+01:75"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = with_iso_utc(df, "s", "a").select("s", "a", parse_iso_utc(F.col("s")).alias("b")).collect()
     assert all(r["a"] == r["b"] for r in got)

@@ -30,6 +30,9 @@ from shelfline.llm.text_arrays import chunks, string_bytes, text_column
 # Pieces above this many bytes are encoded from position rows, where a step
 # contracts every occurrence of a pair at once; shorter ones as token lists.
 LONG_PIECE = 64
+# Pieces above this many bytes are encoded in overlapping blocks of BLOCK bytes.
+BLOCKWISE = 2000
+BLOCK = 128
 # Steps of one recursive query; a piece that needs more starts another query,
 # so that the engine never holds more than these steps' rows.
 STEPS = 24
@@ -127,7 +130,10 @@ class Codec:
                           "hex": [token.hex() for token in self.ranks]})
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM names")
         self.single = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
-        self.codes: dict[bytes, np.ndarray] = {}
+        self.codes: dict[bytes, bytes] = {}
+        self.sizes = np.zeros(len(alone), np.int64)
+        for token, number in self.ranks.items():
+            self.sizes[number] = len(token)
         self.classes = np.fromiter(
             (_LETTER if kind == "L" else _NUMBER if kind == "N" else 0
              for kind in (unicodedata.category(chr(i))[0] for i in range(0x110000))), np.uint8, 0x110000)
@@ -178,8 +184,13 @@ class Codec:
                                        [None, pa.py_buffer(offsets), pa.py_buffer(raw)])
         return column, np.searchsorted(firsts, begin)
 
-    def _contract(self, query: str, pending: pa.Table, names: list[bytes]) -> None:
-        """Run recursive queries until each piece has its final tokens; keep them."""
+    def _contract(self, query: str, names: list[bytes]) -> dict[bytes, bytes]:
+        """Run recursive queries until each piece has its final tokens."""
+        offsets = np.cumsum([0, *map(len, names)])
+        lists = pa.LargeListArray.from_arrays(offsets, self.single[np.frombuffer(b"".join(names), np.uint8)])
+        number = np.arange(len(names))
+        pending = _positions(number, lists) if query is _LONG_STEPS else pa.table({"piece": number, "tokens": lists})
+        codes = {}
         while pending.num_rows:
             found = self.db.sql(query).to_arrow_table().combine_chunks()
             done = found.filter(pc.invert(found["unfinished"])).combine_chunks()
@@ -187,30 +198,65 @@ class Codec:
             ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64) * 4
             ids = pc.list_flatten(lists).to_numpy(zero_copy_only=False).tobytes()
             start = 0
-            for number, end in zip(done["piece"].to_pylist(), ends.tolist()):
-                self.codes[names[number]] = ids[start:end]
+            for name, end in zip(done["piece"].to_pylist(), ends.tolist()):
+                codes[names[name]] = ids[start:end]
                 start = end
             pending = found.filter(found["unfinished"]).select(["piece", "tokens"])
             if query is _LONG_STEPS:
                 pending = _positions(pending["piece"].to_numpy(), pending["tokens"])
+        return codes
+
+    def _blockwise(self, piece: bytes) -> bytes:
+        """Encode a very long piece from overlapping blocks.
+
+        A row of tokens is a text's encoding exactly when every two neighbours are the
+        encoding of their own bytes.  So two blocks join at any token that both have in the
+        same place.  Blocks without such a token are encoded again as one.
+        """
+        half = BLOCK // 2
+        spans = [(at, min(at + BLOCK, len(piece))) for at in range(0, len(piece) - half, half)]
+        codes: dict[bytes, bytes] = {}
+        while True:
+            new = list({piece[start:end] for start, end in spans} - codes.keys())
+            short = [block for block in new if len(block) <= BLOCK]
+            for at in range(0, len(short), PIECES_PER_QUERY // 2):
+                codes |= self._contract(_SHORT_STEPS, short[at:at + PIECES_PER_QUERY // 2])
+            if len(short) < len(new):
+                codes |= self._contract(_LONG_STEPS, [block for block in new if len(block) > BLOCK])
+            merged, out, begin = spans[:1], [], 0
+            ids, ends = self._placed(codes, piece, spans[0])
+            for span in spans[1:]:
+                next_ids, next_ends = self._placed(codes, piece, span)
+                overlap = ends > span[0]
+                starts = ends - self.sizes[ids]
+                shared = set(zip(starts[overlap].tolist(), ends[overlap].tolist())) & set(
+                    zip((next_ends - self.sizes[next_ids]).tolist(), next_ends.tolist()))
+                if shared:
+                    cut = min(shared)[1]
+                    out.append(ids[(ends > begin) & (ends <= cut)])
+                    begin = cut
+                    merged.append(span)
+                else:
+                    merged[-1] = (merged[-1][0], span[1])
+                ids, ends = next_ids, next_ends
+            if len(merged) == len(spans):
+                return np.concatenate([*out, ids[ends > begin]]).tobytes()
+            spans = merged
+
+    def _placed(self, codes: dict[bytes, bytes], piece: bytes, span: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """A block's tokens, and where each ends in the piece."""
+        ids = np.frombuffer(codes[piece[span[0]:span[1]]], np.int32)
+        return ids, span[0] + np.cumsum(self.sizes[ids])
 
     def learn(self, pieces: list[bytes]) -> None:
         """Encode pieces that are not among the kept ones."""
-        whole = [piece for piece in pieces if piece in self.ranks]
-        self.codes.update((piece, self.ranks[piece].to_bytes(4, sys.byteorder)) for piece in whole)
-        for long in (False, True):
-            names = [piece for piece in pieces
-                     if piece not in self.ranks and (len(piece) > LONG_PIECE) == long]
-            if not names:
-                continue
-            offsets = np.cumsum([0, *map(len, names)])
-            tokens = self.single[np.frombuffer(b"".join(names), np.uint8)]
-            lists = pa.LargeListArray.from_arrays(offsets, tokens)
-            number = np.arange(len(names))
-            if long:
-                self._contract(_LONG_STEPS, _positions(number, lists), names)
-            else:
-                self._contract(_SHORT_STEPS, pa.table({"piece": number, "tokens": lists}), names)
+        self.codes.update((piece, self.ranks[piece].to_bytes(4, sys.byteorder)) for piece in pieces if piece in self.ranks)
+        rest = [piece for piece in pieces if piece not in self.ranks]
+        short = [piece for piece in rest if len(piece) <= LONG_PIECE]
+        long = [piece for piece in rest if LONG_PIECE < len(piece) <= BLOCKWISE]
+        self.codes |= self._contract(_SHORT_STEPS, short) if short else {}
+        self.codes |= self._contract(_LONG_STEPS, long) if long else {}
+        self.codes.update((piece, self._blockwise(piece)) for piece in rest if len(piece) > BLOCKWISE)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text."""

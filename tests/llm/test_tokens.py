@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -32,6 +33,17 @@ def test_any_text_encodes_alike(texts):
     assert _ids(texts) == [EXPECTED.encode_ordinary(t) for t in texts]
 
 
+def test_very_long_pieces_encode_alike():
+    draw = random.Random(2)
+    letters = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=200_000))
+    mixed = "".join(draw.choices("abcdefgh", k=5000)) + "a" * 5000 + "".join(draw.choices("漢字仮名交文", k=5000)) + "xyz" * 30
+    texts = [letters, mixed, "=" * 20_001, " " * 9000 + "x"]
+    start = time.monotonic()
+    assert _ids(texts[:1]) == [EXPECTED.encode_ordinary(letters)]
+    assert time.monotonic() - start < 10
+    assert _ids(texts) == [EXPECTED.encode_ordinary(t) for t in texts]
+
+
 def test_round_trip_of_a_table(documents):
     docs = documents(list(enumerate(ODD)) + [(1, "repeated"), (1, "repeated"), (None, "no key")])
     rows = byte_bpe.decode(byte_bpe.encode(docs, RANKS), RANKS).collect()

@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.staging import maybe_in, new_folder, stage
+from shelfline.llm.staging import maybe_in, new_folder, stage, unused
 
 # Files of arrivals that one micro-batch takes.
 FILES_PER_BATCH = 10_000
@@ -63,13 +63,16 @@ def _settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def located(docs: DataFrame) -> DataFrame:
-    """Add ``_place``, the file and row that hold each document's content."""
-    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+def located(docs: DataFrame, name: str = "_place") -> DataFrame:
+    """Add a column with the file and row that hold each document's content."""
+    def added(rows: DataFrame) -> DataFrame:
+        origin = rows.metadataColumn("_metadata")
+        return rows.withColumn(name, F.struct(F.xxhash64(origin["file_path"]).alias("file"), origin["row_index"].alias("row")))
+
     try:
-        return docs.withColumn("_place", place)
+        return added(docs)
     except AnalysisException:  # the rows don't come straight from files
-        return stage(docs, "documents").withColumn("_place", place)
+        return added(stage(docs, "documents"))
 
 
 def first_seen(arrivals: DataFrame, checkpoint: str) -> DataFrame:
@@ -125,7 +128,8 @@ def duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that stay, with all their columns."""
-    docs = located(docs)
-    found = _decisions(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), "_place"), sha256)
-    gone = found.where("_place <> first._place").select("_place")
-    return docs.join(gone, "_place", "left_anti").drop("_place")
+    place = unused(docs, "_place")
+    docs = located(docs, place)
+    found = _decisions(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(place).alias("_place")), sha256)
+    gone = found.where("_place <> first._place").select(F.col("_place").alias(place))
+    return docs.join(gone, place, "left_anti").drop(place)

@@ -10,7 +10,7 @@ A null in any evidence column leaves that evidence out.  A text without letters
 no text evidence: its language is null and it is not accepted.  Repeated rows are
 judged alike.
 
-Every label that occurs is a language.  One with few texts leans on the trigrams of
+Every label that occurs is a language; regions and scripts in it don't count.  One with few texts leans on the trigrams of
 all.  Without any labelled text there is nothing to judge by: the declared language
 stands, and all texts with letters are accepted.
 """
@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.staging import stage
+from shelfline.llm.staging import stage, unused
 from shelfline.llm.text_arrays import chunks, string_bytes, text_column
 
 FEATURES = 1 << 16
@@ -41,6 +41,12 @@ SMOOTHING = 10.0
 LEAST_CONFIDENCE = 0.5
 
 
+def primary_tag(label: Column) -> Column:
+    """The language of a label without script or region: ``en`` for ``en-US``.  Null where there is none."""
+    tag = F.lower(F.trim(F.regexp_replace(label.cast("string"), r"(?s)[-_].*", "")))
+    return F.when(tag != "", tag)
+
+
 class Model(NamedTuple):
     """Languages, and the log-probability of each feature in each."""
 
@@ -63,7 +69,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def train(docs: DataFrame, text: str = "text", label: str = "lang", sample: int = SAMPLE_PER_LANGUAGE) -> Model:
     """Fit trigram probabilities on a bounded sample of labelled texts."""
-    named = docs.select(F.lower(F.col(label).cast("string")).alias("label"), F.col(text).cast("string").alias("text")).where(
+    named = docs.select(primary_tag(F.col(label)).alias("label"), F.col(text).cast("string").alias("text")).where(
         "label IS NOT NULL AND text IS NOT NULL")
     sizes = stage(named.groupBy("label").count(), "labels")
     share = F.lit(float(sample)) / F.col("count")
@@ -155,8 +161,7 @@ def identify(docs: DataFrame, model: Model, keys: list[str]) -> DataFrame:
     count = len(model.languages)
     if not count:
         letters = F.coalesce(F.col("text").rlike(r"[A-Za-z]|[^\x00-\x7F]"), F.lit(False))
-        said = F.when(letters, F.lower(F.regexp_extract("declared", "^[A-Za-z]+", 0)))
-        said = F.when(said != "", said)
+        said = F.when(letters, primary_tag(F.col("declared")))
         return docs.select(*keys, said.alias("language"), F.when(said.isNull(), 0.0).otherwise(DECLARED_RIGHT).alias("confidence"),
                            F.lit(None).cast("string").alias("text_language"), letters.alias("accepted"))
     columns = [*keys, "declared", "host", "domain", "suffix"]
@@ -168,7 +173,7 @@ def identify(docs: DataFrame, model: Model, keys: list[str]) -> DataFrame:
     prior = F.transform(F.arrays_zip(F.col("host_sum").alias("all"), own.alias("own"), F.col("domain_prior").alias("above")),
                         lambda x: F.log((F.greatest(x["all"] - x["own"], F.lit(0.0)) + SMOOTHING * x["above"])
                                         / (F.greatest(others, F.lit(0.0)) + SMOOTHING)))
-    declared = F.lower(F.regexp_extract("declared", "^[A-Za-z]+", 0))
+    declared = primary_tag(F.col("declared"))
     known = F.coalesce(F.array_contains(names, declared), F.lit(False))
     said = F.transform(names, lambda x: F.when(~known, 0.0).when(x == declared, float(np.log(DECLARED_RIGHT))).otherwise(
         float(np.log((1 - DECLARED_RIGHT) / max(1, count - 1)))))
@@ -208,5 +213,6 @@ def in_known_languages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        source: str = "source") -> DataFrame:
     """The documents whose language is accepted, with all their columns."""
     found = identify(document_evidence(docs, key, text, label, source), train(docs, text, label), [key, "text_hash"])
-    gone = stage(found.where("NOT accepted").select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash")).distinct(), "rejected")
-    return docs.join(gone, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash")), "left_anti")
+    rejected, digest = unused(docs, "_key"), unused(docs, "_hash")
+    gone = stage(found.where("NOT accepted").select(F.col(key).alias(rejected), F.col("text_hash").alias(digest)).distinct(), "rejected")
+    return docs.join(gone, F.col(key).eqNullSafe(F.col(rejected)) & (F.xxhash64(text) == F.col(digest)), "left_anti")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfline.llm.staging import stage
+from shelfline.llm.staging import stage, unused
 
 MAX_EPOCHS = 3
 WEIGHTS = (1, 2, 3)
@@ -160,8 +160,9 @@ def mixed_words(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 def mixture(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
             weights: tuple[float, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
     """The documents of the mix, each repeated as often as it is taken."""
+    mixed, taken, copy = (unused(docs, name) for name in ("_source", "_mix", "_copy"))
     mix = plan(sized_documents(docs, key, text, source, seed), weights).select(
-        F.col("source").alias("_source"), F.struct("whole", "more").alias("_mix"))
-    rows = docs.join(mix, F.col(source).cast("string").eqNullSafe(F.col("_source")))
-    copies = F.array_repeat(F.lit(True), times(_draw(key, seed), "_mix.").cast("int"))
-    return rows.withColumn("_copy", F.explode(copies)).select(*[F.col(f"`{name}`") for name in docs.columns])
+        F.col("source").alias(mixed), F.struct("whole", "more").alias(taken))
+    rows = docs.join(mix, F.col(source).cast("string").eqNullSafe(F.col(mixed)))
+    copies = F.array_repeat(F.lit(True), times(_draw(key, seed), f"{taken}.").cast("int"))
+    return rows.withColumn(copy, F.explode(copies)).select(*[F.col(f"`{name}`") for name in docs.columns])

@@ -46,6 +46,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the table doesn't have."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def maybe_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Drop most rows whose key is not among ``keys``, without a shuffle of ``rows``.
 

@@ -143,7 +143,9 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    spread = archives.select("archive").repartition("archive")
+    # With a number given, Spark doesn't join the short list of names into one task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = archives.select("archive").repartition(tasks, "archive")
     return spread.mapInArrow(run, _RECORD_FIELDS)
 
 

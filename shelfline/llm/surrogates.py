@@ -1,9 +1,10 @@
 """Replace personal data by keyed surrogates of the same kind and form.
 
 Found are e-mail and IP addresses, telephone and card numbers, hexadecimal secrets,
-and persons named with a title or a known given name.  The same entity gets the
+and persons.  A person is known by a title, by a known given name, or by words that introduce a
+name ("my name is", a closing "Regards,") or an e-mail address that follows it; other names stay.  The same entity gets the
 same surrogate in every document (so references still agree), and two entities never
-share one.  A surrogate keeps the form: digits for digits, letters for letters in
+share one.  Addresses at one domain keep a common domain.  A surrogate keeps the form: digits for digits, letters for letters in
 the same case and script, valid addresses, and a card number's check digit.  Given
 names keep their gender.  Telephone numbers are known by a country code, by the
 grouping of national ones, or by a word such as "Tel." before them.  Without the secret key a surrogate can't be traced back.
@@ -47,7 +48,19 @@ SYLLABLES = {
 
 _POOLS = {pool: names.split() for pool, names in GIVEN_NAMES.items()}
 _POOL_OF = {name: pool for pool, names in _POOLS.items() for name in names}
-_WORD = r"[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+(?:-[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+)?"
+# Capital and small letters of the Latin and Cyrillic scripts.
+_LETTERS = [chr(i) for i in (*range(0x41, 0x250), *range(0x400, 0x460))]
+_BIG, _SMALL = ("".join(c for c in _LETTERS if test(c)) for test in (str.isupper, str.islower))
+# One word of a name: Smith, McDonald, O'Brien, Smith-Jones.
+_PART = rf"(?:[{_BIG}]['’])?(?:[{_BIG}][{_SMALL}]+)+"
+_WORD = rf"{_PART}(?:-{_PART})*"
+# Small words inside surnames.
+PARTICLES = "van von der den de la di da del du ten ter zu".split()
+_SURNAME = rf"(?:(?:{'|'.join(PARTICLES)})[ ]){{0,3}}{_WORD}"
+# Given names that are ordinary words too, before words that show they are no names.
+_NO_NAME = r"Mark[ ](?:the|a|an|this|that|these|those|your|my|our|all|each|every|it|them|as|where|with|any|one)\b"
+_INTRODUCED = "|".join(f"(?<={words})" for words in (
+    "name is ", "name: ", "Name: ", "Regards, ", "regards, ", "Regards,\n", "regards,\n", "Sincerely, ", "Sincerely,\n", "sincerely,\n"))
 _HEX = "[0-9A-Fa-f]"
 _DATE = r"\d{1,2}[ ./-]\d{1,2}[ ./-](?:19|20)\d\d(?!\d)"
 # National telephone numbers: 212-555-0123, 01 23 45 67 89 and 030 1234567.
@@ -68,11 +81,14 @@ ENTITIES = re.compile("|".join((
     rf"(?<![\w.,/+-])(?!{_DATE})(?P<national>{_NATIONAL})(?![\w/]|[.,-]\d)",
     rf"(?:{_CALL})(?P<called>\(?\d(?:[ ()./-]{{0,2}}\d){{5,14}})(?!\w)",
     r"(?<![\w])(?P<secret>(?=[0-9A-Fa-f]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}))(?![\w])",
-    rf"\b(?:{TITLES.replace(' ', '|')})\b\.?[ ](?P<titled>(?:(?:{'|'.join(_POOL_OF)})[ ])?{_WORD})",
-    rf"\b(?P<named>(?:{'|'.join(_POOL_OF)})(?:[ ]{_WORD})?)\b",
+    rf"\b(?:{TITLES.replace(' ', '|')})\b\.?[ ](?P<titled>(?:(?:{'|'.join(_POOL_OF)})[ ])?(?:{_WORD}[ ](?=(?:{'|'.join(PARTICLES)})[ ]))?{_SURNAME})",
+    rf"\b(?!{_NO_NAME})(?P<named>(?:{'|'.join(_POOL_OF)})(?:[ ]{_SURNAME})?)\b",
+    rf"\b(?=[{_BIG}])(?:{_INTRODUCED})(?P<introduced>{_WORD}(?:[ ]{_SURNAME})?)\b",
+    rf"\b(?P<addressed>{_WORD}[ ]{_SURNAME})(?=[ ][<(][\w.+-]+@)",
 )))
 # A text without these characters or words holds no entity.
-_HINT = rf"[0-9@]|::|\b({'|'.join([*TITLES.split(), *_POOL_OF])})\b"
+_HINT = rf"[0-9@]|::|\b({'|'.join([*TITLES.split(), *_POOL_OF])})\b|[Nn]ame(:| is) |[Rr]egards,|[Ss]incerely,"
+_PERSONS = ("titled", "named", "introduced", "addressed")
 
 
 class Drawer:
@@ -103,17 +119,19 @@ def _luhn(digits: str) -> int:
 
 
 def parts(kind: str, found: str) -> list[tuple[str, str]]:
-    """The entities in a match: a person's given name and surname are two."""
+    """The entities in a match: a person's given name and surname are two, as are a mailbox and its domain."""
     if kind == "ipv6":
         return [(kind, ":".join(re.findall("....", f"{int(ipaddress.ip_address(found)):032x}")))]
     if kind in ("national", "called"):
         return [("national", re.sub(r"\D", "", found))]
-    if kind not in ("titled", "named"):
-        return [(kind, found.lower() if kind in ("email", "secret") else re.sub(r"[ ()-]", "", found))]
+    if kind == "email":
+        return [("mailbox", found.lower()), ("domain", found.lower().partition("@")[2])]
+    if kind not in _PERSONS:
+        return [(kind, found.lower() if kind == "secret" else re.sub(r"[ ()-]", "", found))]
     out = []
     for i, word in enumerate(found.split(" ")):
         given = word in _POOL_OF and (i == 0 and (kind == "named" or " " in found))
-        out.append(("given", word) if given else ("surname", _stem(word)))
+        out.append(("given", word) if given else ("particle", word) if word in PARTICLES else ("surname", _stem(word)))
     return out
 
 
@@ -158,10 +176,13 @@ def surrogate(kind: str, entity: str, form: str, secret: bytes, attempt: int = 0
         return ".".join(str(low + draw.below(span)) for low, span in (limits[len(part)] for part in form.split(".")))
     if kind == "ipv6":
         return _address(entity, form, draw, attempt)
-    if kind == "email":
-        local, _, domain = entity.partition("@")
+    if kind == "particle":
+        return form
+    if kind in ("mailbox", "domain"):
+        kept = entity.partition("@")[0] if kind == "mailbox" else entity.rpartition(".")[0]
+        made = draw.like(kept + "x" * (attempt // 8))
         # The reserved ending keeps mail from reaching anybody.
-        made = f"{draw.like(local)}@{draw.like(domain.rpartition('.')[0])}.example"
+        made += ".example" if kind == "domain" else ""
         return made.upper() if form.isupper() else made
     if kind == "secret":
         made = "".join("0123456789abcdef"[draw.below(16)] for _ in entity)
@@ -184,6 +205,8 @@ def surrogate(kind: str, entity: str, form: str, secret: bytes, attempt: int = 0
 def plain(kind: str, entity: str, secret: bytes, attempt: int) -> str:
     """The surrogate in the form in which surrogates are compared."""
     made = surrogate(kind, entity, entity, secret, attempt)
+    if kind == "mailbox":
+        return f"{made}@{entity.partition('@')[2]}"
     return _stem(made + "а") if kind == "surname" and made.endswith("ов") else made
 
 
@@ -206,7 +229,7 @@ def mentions(docs: DataFrame, key: str, text: str) -> DataFrame:
             for row, value in enumerate(text_column(batch, text).to_pylist()):
                 found = {part for match in ENTITIES.finditer(value) if _valid(match.lastgroup, match[match.lastgroup])
                          for part in parts(match.lastgroup, match[match.lastgroup])}
-                for kind, entity in sorted(found):
+                for kind, entity in sorted(x for x in found if x[0] != "particle"):
                     rows.append(row)
                     kinds.append(kind)
                     entities.append(entity)
@@ -251,8 +274,9 @@ def replace(text: str, secret: bytes, attempts: dict[tuple[str, str], int]) -> t
             return match[0]
         count += 1
         known = parts(kind, found)
-        forms = found.split(" ") if kind in ("titled", "named") else [found]
-        made = " ".join(surrogate(k, e, form, secret, attempts.get((k, e), 0)) for (k, e), form in zip(known, forms))
+        between = " " if kind in _PERSONS else "@"
+        forms = found.split(between) if kind in (*_PERSONS, "email") else [found]
+        made = between.join(surrogate(k, e, form, secret, attempts.get((k, e), 0)) for (k, e), form in zip(known, forms))
         return match[0][:match.start(kind) - match.start()] + made + match[0][match.end(kind) - match.start():]
 
     return ENTITIES.sub(new, text), count

@@ -107,6 +107,28 @@ def test_surrogates_keep_form_and_references(documents):
     assert (found[3].text, found[4].text, found[4].replaced) == ("", "nothing here", 0)
 
 
+def test_names_beyond_the_list(documents):
+    # All persons and addresses are made up for the test.
+    texts = {"Dr. McDonald left.": "McDonald", "Dr. O'Brien left.": "O'Brien", "Mr. van der Berg left.": "Berg", "Mrs. Łukasiewicz left.": "Łukasiewicz",
+             "My name is Priya Raman.": "Priya|Raman", "Ask Priya Raman (p.raman@mail.example.org).": "Priya|Raman", "Best regards,\nPriya": "Priya",
+             "Mark Smith-Jones left.": "Mark|Smith|Jones", "Then Mark left.": "Mark", "Dr. Priya van Raman left.": "Priya|Raman"}
+    plain = ["Mark the page.", "The Data Center opens.", "New York and Los Angeles", "The file name is long.", "A Drive in Paris"]
+    found = {r.doc_id: r.text for r in surrogates.with_surrogates(documents(list(enumerate([*texts, *plain]))), KEY).collect()}
+    for i, (text, names) in enumerate(texts.items()):
+        assert not re.search(names, found[i]), found[i]
+        assert len(found[i].split()) == len(text.split()) and found[i].split()[0] == text.split()[0] or text.startswith("Mark"), found[i]
+    assert [found[len(texts) + i] for i in range(len(plain))] == plain
+    assert re.fullmatch(r"Mr\. van der \w+ left\.", found[2])
+
+
+def test_addresses_at_one_domain_keep_a_common_domain(documents):
+    # Made-up addresses, among them all of one letter.
+    texts = ["ann@post.example.org bob@post.example.org ANN@POST.EXAMPLE.ORG", " ".join(f"{c}@a.org" for c in "abcdefghijklmnopqrstuvwxyz")]
+    first, second = ([x.split("@") for x in r.text.split()] for r in sorted(surrogates.with_surrogates(documents(list(enumerate(texts))), KEY).collect()))
+    assert len({x[1].lower() for x in first}) == 1 and first[0][0] != first[1][0] and first[2] == [part.upper() for part in first[0]]
+    assert len({x[1] for x in second}) == 1 and len({x[0] for x in second}) == 26
+
+
 def test_national_numbers_and_long_addresses(documents):
     # All numbers and addresses are made up for the test.
     private = ["(212) 555-0123", "212-555-0123", "212.555.0123", "1-212-555-0123", "030 1234567", "(030) 1234567", "030/1234567",

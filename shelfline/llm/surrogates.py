@@ -25,7 +25,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.staging import stage
@@ -59,6 +59,8 @@ PARTICLES = "van von der den de la di da del du ten ter zu".split()
 _SURNAME = rf"(?:(?:{'|'.join(PARTICLES)})[ ]){{0,3}}{_WORD}"
 # Given names that are ordinary words too, before words that show they are no names.
 _NO_NAME = r"Mark[ ](?:the|a|an|this|that|these|those|your|my|our|all|each|every|it|them|as|where|with|any|one)\b"
+# Most places in a text are ruled out by the first letter.
+_INITIALS = "".join(sorted({name[0] for name in (*TITLES.split(), *_POOL_OF)}))
 _INTRODUCED = "|".join(f"(?<={words})" for words in (
     "name is ", "name: ", "Name: ", "Regards, ", "regards, ", "Regards,\n", "regards,\n", "Sincerely, ", "Sincerely,\n", "sincerely,\n"))
 _HEX = "[0-9A-Fa-f]"
@@ -81,16 +83,22 @@ ENTITIES = re.compile("|".join((
     rf"(?<![\w.,/+-])(?!{_DATE})(?P<national>{_NATIONAL})(?![\w/]|[.,-]\d)",
     rf"(?:{_CALL})(?P<called>\(?\d(?:[ ()./-]{{0,2}}\d){{5,14}})(?!\w)",
     r"(?<![\w])(?P<secret>(?=[0-9A-Fa-f]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}))(?![\w])",
-    rf"\b(?:{TITLES.replace(' ', '|')})\b\.?[ ](?P<titled>(?:(?:{'|'.join(_POOL_OF)})[ ])?(?:{_WORD}[ ](?=(?:{'|'.join(PARTICLES)})[ ]))?{_SURNAME})",
-    rf"\b(?!{_NO_NAME})(?P<named>(?:{'|'.join(_POOL_OF)})(?:[ ]{_SURNAME})?)\b",
+    rf"\b(?=[{_INITIALS}])(?:{TITLES.replace(' ', '|')})\b\.?[ ](?P<titled>(?:(?:{'|'.join(_POOL_OF)})[ ])?(?:{_WORD}[ ](?=(?:{'|'.join(PARTICLES)})[ ]))?{_SURNAME})",
+    rf"\b(?=[{_INITIALS}])(?!{_NO_NAME})(?P<named>(?:{'|'.join(_POOL_OF)})(?:[ ]{_SURNAME})?)\b",
     rf"\b(?=[{_BIG}])(?:{_INTRODUCED})(?P<introduced>{_WORD}(?:[ ]{_SURNAME})?)\b",
     rf"\b(?P<addressed>{_WORD}[ ]{_SURNAME})(?=[ ][<(][\w.+-]+@)",
 )))
-# A text without these characters or words holds no entity.
-_HINT = rf"[0-9@]|::|\b({'|'.join([*TITLES.split(), *_POOL_OF])})\b|[Nn]ame(:| is) |[Rr]egards,|[Ss]incerely,"
 _PERSONS = ("titled", "named", "introduced", "addressed")
 
 
+def _may_hold(text: Column) -> Column:
+    """Whether a text has a character or word without which it holds no entity."""
+    known = text.rlike(rf"[0-9@]|::|\b(?=[{_INITIALS}])({'|'.join([*TITLES.split(), *_POOL_OF])})\b")
+    for words in ("ame is ", "ame: ", "egards,", "incerely,"):
+        known |= text.contains(words)
+    return F.coalesce(known, F.lit(False))
+
+
 class Drawer:
     """A stream of numbers that depends on the key, the entity and the attempt."""
 
@@ -237,7 +245,7 @@ def mentions(docs: DataFrame, key: str, text: str) -> DataFrame:
                                               pa.array(entities, pa.string())], [key, "kind", "entity"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.where(F.col(text).rlike(_HINT)).select(key, text).mapInArrow(run, f"`{key}` {kind}, kind string, entity string")
+    return docs.where(_may_hold(F.col(text))).select(key, text).mapInArrow(run, f"`{key}` {kind}, kind string, entity string")
 
 
 def redraws(entities: DataFrame, secret: bytes, draw: Callable[[str, str, bytes, int], str] = plain) -> DataFrame:
@@ -299,5 +307,4 @@ def with_surrogates(docs: DataFrame, secret: bytes, key: str = "doc_id", text: s
                                               pa.array([m[1] for m in made], pa.int32())], [key, text, "replaced"])
 
     kind = docs.schema[key].dataType.simpleString()
-    hint = F.coalesce(F.col(text).rlike(_HINT), F.lit(False))
-    return docs.join(special, key, "left").withColumn("_hint", hint).mapInArrow(run, f"`{key}` {kind}, `{text}` string, replaced int")
+    return docs.join(special, key, "left").withColumn("_hint", _may_hold(F.col(text))).mapInArrow(run, f"`{key}` {kind}, `{text}` string, replaced int")

@@ -171,6 +171,10 @@ class HistoryLoader:
         """The history that all loads applied so far have left."""
         return self._records().select(*self.history_schema.names)
 
+    def versions(self) -> DataFrame:
+        """The history with the loads that opened and closed each version (``opened_by``, ``closed_by``)."""
+        return self._records().select(*self.history_schema.names, "opened_by", "closed_by")
+
     def history_after(self, load_id: int) -> DataFrame:
         """The history that a load left: its own work and that of all loads before it in time."""
         load = self.loads().where(F.col("load_id") == load_id).first()

@@ -33,7 +33,7 @@ def as_of(history: DataFrame, moment, columns: list[str]) -> DataFrame:
     return history.filter(live).select(*columns)
 
 
-def _lasting(history: DataFrame) -> DataFrame:
+def lasting(history: DataFrame) -> DataFrame:
     """Versions that lasted some time (zero-length versions removed)."""
     return history.filter(F.col("valid_to").isNull() | (F.col("valid_from") != F.col("valid_to")))
 
@@ -47,12 +47,12 @@ def version_changes(history: DataFrame, spec: HistorySpec, compare: list[str],
     ``<c>_changed`` for each column in ``compare`` and ``old_<c>``/``new_<c>``
     for each column in ``carry``.
     """
-    lasting = _lasting(history)
-    old = lasting.filter(F.col("valid_to").isNotNull()).select(
+    versions = lasting(history)
+    old = versions.filter(F.col("valid_to").isNotNull()).select(
         *[F.col(k).alias(f"o_{k}") for k in spec.keys],
         F.col("valid_to").alias("o_to"),
         *[F.col(c).alias(f"o_{c}") for c in sorted(set(compare + carry))])
-    new = lasting.select(
+    new = versions.select(
         *spec.keys, "valid_from",
         *[F.col(c).alias(f"n_{c}") for c in sorted(set(compare + carry))])
     cond = reduce(lambda a, b: a & b,
@@ -68,7 +68,7 @@ def version_changes(history: DataFrame, spec: HistorySpec, compare: list[str],
 
 def key_violations(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """(key, valid_from) pairs held by two or more lasting versions."""
-    return (_lasting(history).groupBy(*spec.keys, "valid_from")
+    return (lasting(history).groupBy(*spec.keys, "valid_from")
             .agg(F.count(F.lit(1)).alias("versions"))
             .filter(F.col("versions") > 1))
 

@@ -231,3 +231,36 @@ FROM price_lines l JOIN price_files f USING (price_file_id)
 JOIN status s USING (price_file_id)
 WHERE s.status = 'loaded'
 """
+
+# DuckDB, to be followed by more tables and a SELECT: typed lines of loaded price files, with their file.
+TYPED_PRICES_SQL = """
+WITH status AS (""" + VALIDATE_PRICE_FILES_SQL + """),
+typed AS (
+  SELECT f.price_file_id, f.file_name, f.delivered_at, f.distributor,
+    nullif(l.manufacturer, '') AS manufacturer, nullif(l.sku, '') AS sku,
+    CASE WHEN isfinite(try_cast(l.price AS DOUBLE)) THEN try_cast(l.price AS DOUBLE) END AS price,
+    CASE WHEN isfinite(try_cast(l.quantity AS DOUBLE)) THEN CAST(try_cast(l.quantity AS DOUBLE) AS BIGINT) END AS quantity
+  FROM price_lines l JOIN price_files f USING (price_file_id) JOIN status s USING (price_file_id)
+  WHERE s.status = 'loaded'
+)"""
+
+# DuckDB, to be followed by more tables and a SELECT: the lasting versions of price history.
+PRICE_VERSIONS_SQL = TYPED_PRICES_SQL + """,
+winners AS (
+  SELECT * FROM typed
+  QUALIFY row_number() OVER (PARTITION BY price_file_id, manufacturer, sku
+                             ORDER BY price DESC NULLS LAST, quantity DESC NULLS LAST) = 1
+),
+changed AS (
+  SELECT * FROM winners
+  WINDOW offer AS (PARTITION BY manufacturer, sku, distributor ORDER BY delivered_at, price_file_id)
+  QUALIFY row_number() OVER offer = 1 OR price IS DISTINCT FROM lag(price) OVER offer
+    OR quantity IS DISTINCT FROM lag(quantity) OVER offer
+),
+versions AS (
+  SELECT * FROM (
+    SELECT manufacturer, sku, distributor, price, quantity, delivered_at AS valid_from,
+      lead(delivered_at) OVER (PARTITION BY manufacturer, sku, distributor ORDER BY delivered_at, price_file_id) AS valid_to
+    FROM changed)
+  WHERE valid_to IS NULL OR valid_from <> valid_to
+)"""

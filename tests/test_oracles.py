@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from shelfline.plans import prices, products
+from shelfline.plans import deliveries, offer_history, prices, products
 from tests.conftest import data_path
 
 TABLES = ["product_feeds", "product_records", "price_files", "price_lines"]
@@ -34,6 +34,8 @@ def _norm(v):
     ("validate_price_files", prices.validate_price_files, prices.VALIDATE_PRICE_FILES_SQL),
     ("load_prices", prices.load_prices, prices.LOAD_PRICES_SQL),
     ("dropped_product_records", products.dropped_product_records, products.DROPPED_PRODUCT_RECORDS_SQL),
+    ("stockout_periods", offer_history.stockout_periods, offer_history.STOCKOUT_PERIODS_SQL),
+    ("price_history_by_list_date", deliveries.price_history_by_list_date, deliveries.PRICE_HISTORY_BY_LIST_DATE_SQL),
 ])
 def test_query_matches_duckdb(spark, dataset, name, fn, sql):
     d = data_path(dataset)

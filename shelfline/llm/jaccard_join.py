@@ -7,7 +7,9 @@ similarity of at least 0.8.  The join works in four steps:
    Documents with equal sets are one node from here on.
 2. Each run puts the sets into buckets by one token of the signature.  Buckets
    that are too large for brute force are split again on sampled tokens, each
-   set following every sampled token that it holds.  Runs are repeated until a
+   set following every sampled token that it holds.  A bucket that a split
+   leaves at half its size or more holds sets that are alike, which further
+   splits don't part; it is compared as it is.  Runs are repeated until a
    pair at the threshold meets with the target probability.
 3. Signatures compared in small buckets give candidate groups.
 4. Each candidate group's full sets are compared exactly, in blocks.
@@ -43,6 +45,8 @@ TOKENS = 64
 BUCKET = 200
 SPLITS = 3
 BLOCK = 1000
+# The share of a bucket in one part of it from which on its sets count as alike.
+ALIKE = 0.5
 
 _SET_FIELDS = "set_id binary, size int, signature binary, shingles binary"
 
@@ -106,20 +110,21 @@ def _buckets(nodes: DataFrame, runs_wanted: int) -> DataFrame:
         return F.substring("signature", F.lit(1) + i * 4, F.lit(4))
 
     roots = random.Random(11).sample(range(TOKENS), min(runs_wanted, TOKENS))
-    level = nodes.select("set_id", F.explode(F.array(*[F.xxhash64(F.lit(i), token(F.lit(i))) for i in roots])).alias("path"))
+    level = nodes.select("set_id", F.explode(F.array(*[F.xxhash64(F.lit(i), token(F.lit(i))) for i in roots])).alias("path"),
+                         F.lit(None).cast("bigint").alias("above"))
     leaves, rate = [], round(1_000_000 / (THRESHOLD * TOKENS))
     for depth in range(SPLITS + 1):
         shared = _counted(level)
-        small = shared if depth == SPLITS else shared.where(F.col("n") <= BUCKET)
-        leaves.append(small)
-        large = shared.where(F.col("n") > BUCKET)
+        splits = (F.col("n") > BUCKET) & F.coalesce(F.col("n") < ALIKE * F.col("above"), F.lit(True))
+        leaves.append((shared if depth == SPLITS else shared.where(~splits)).select("path", "set_id", "n"))
+        large = shared.where(splits)
         if depth == SPLITS or large.isEmpty():
             break
         sampled = F.filter(F.sequence(F.lit(0), F.lit(TOKENS - 1)),
                            lambda i: F.pmod(F.xxhash64(F.lit("sample"), F.col("path"), i), F.lit(1_000_000)) < rate)
         level = (maybe_in(nodes, large, "set_id").join(large, "set_id")
-                 .select("set_id", "signature", "path", F.explode(sampled).alias("i"))
-                 .select("set_id", F.xxhash64("path", "i", token(F.col("i"))).alias("path")))
+                 .select("set_id", "signature", "path", "n", F.explode(sampled).alias("i"))
+                 .select("set_id", F.xxhash64("path", "i", token(F.col("i"))).alias("path"), F.col("n").alias("above")))
     out = leaves[0]
     for more in leaves[1:]:
         out = out.union(more)

@@ -60,7 +60,9 @@ def load_by_list_date(loader: HistoryLoader, rows: DataFrame, status: DataFrame)
 
     A list that arrives after newer ones takes its true place.  If a distributor sends
     several lists of one date in a run, the one delivered last counts; the others are
-    audited without rows.  So are failed files, which leave the history as it was.
+    audited without rows.  So are failed files, which leave the history as it was.  A list
+    of a date that an earlier run has loaded is merged with the one before it, so keys that
+    only the older list holds stay.
     """
     dated = status.where("status IN ('loaded', 'failed')").withColumn(
         "load_ts", list_date(F.col("file_name"), F.col("delivered_at")).cast("timestamp_ntz"))

@@ -261,21 +261,33 @@ class HistoryLoader:
         if stop is not None:
             raise LoadFailed(self.spec.table_name, stop.load_id, stop.load_ts, stop.reason)
 
-    def run_daily(self, rows: DataFrame, loads: DataFrame) -> list[LoadFailed]:
-        """Run each day's loads; a day ends at its first failing load, and the next day goes on.
+    def run_days(self, rows: DataFrame, loads: DataFrame) -> None:
+        """Apply each day's loads up to its first failing one; then raise the failures as a group.
 
-        Returns the errors that ended days.  Days without one share a pass, so there are as
-        many passes as errors, and one more.
+        A failure leaves out the rest of its own day only, so all days share one pass,
+        however many of them fail.  The group holds one :class:`LoadFailed` for each such day.
         """
-        loads, errors = loads.checkpoint(), []
-        while True:
-            try:
-                self.run_until_failure(rows, loads)
-                return errors
-            except LoadFailed as error:
+        loads = loads.withColumn("_day", F.to_date("load_ts")).checkpoint()
+        stops = loads.where("status = 'failed'").groupBy("_day").agg(
+            F.min(F.struct("load_ts", "load_id", "reason")).alias("_stop"))
+        attempted = F.col("_stop").isNull() | (
+            F.struct("load_ts", "load_id") <= F.struct("_stop.load_ts", "_stop.load_id"))
+        self.replay(rows, loads.join(stops, "_day", "left").where(attempted).drop("_day", "_stop"))
+        errors = [LoadFailed(self.spec.table_name, stop.load_id, stop.load_ts, stop.reason)
+                  for stop in stops.select("_stop.*").orderBy("load_ts").collect()]
+        if errors:
+            raise ExceptionGroup(f"{len(errors)} days of {self.spec.table_name} ended at a failing load", errors)
+
+    def run_daily(self, rows: DataFrame, loads: DataFrame) -> list[LoadFailed]:
+        """As :meth:`run_days`, for callers that go on after failures: returns the errors that ended days."""
+        errors = []
+        try:
+            self.run_days(rows, loads)
+        except* LoadFailed as failed:
+            errors.extend(failed.exceptions)
+            for error in errors:
                 log.warning("%s; the rest of its day is left out", error)
-                errors.append(error)
-                loads = loads.where(F.to_date("load_ts") > F.lit(error.load_ts.date()))
+        return errors
 
     def restore(self, moment: str | dt.datetime) -> int:
         """Roll the history back to what the loads up to ``moment`` left; return the new version.

@@ -101,3 +101,13 @@ def test_days_end_at_their_first_failure_and_the_next_goes_on(spark, scratch_dir
     assert [(r.load_id, r.status) for r in loader.loads().orderBy("audit_id").collect()] == [
         (1, "SUCCESS"), (2, "ERROR"), (4, "SUCCESS"), (5, "ERROR")]
     assert _versions(loader) == [(1.0, 1, False), (4.0, 2, True)]
+
+
+def test_failing_days_share_one_pass(spark, scratch_dir):
+    loader = HistoryLoader(Workspace(spark, scratch_dir), PRICES, "stg_prices")
+    rows, loads = _loads(spark, [(i, i, float(i)) for i in range(1, 7)], failed={1, 2, 4, 5})
+    with pytest.raises(ExceptionGroup) as failed:
+        loader.run_days(rows, loads)
+    assert [error.load_id for error in failed.value.exceptions] == [1, 2, 4, 5]
+    assert loader.commits.versions() == [1]
+    assert _versions(loader) == [(3.0, 3, False), (6.0, 6, True)]

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.jobs import BatchLoader, HistoryLoader
 from shelfline.operators import history_views as hv
 from shelfline.operators.scd2 import PRICES, replay
-from shelfline.plans.inputs import fresh_workspace, price_loads, price_tables
+from shelfline.plans.inputs import fresh_workspace, load_in_runs, price_loads, price_tables
 from shelfline.schemas import PRICE_KEYS, RAW_PRICES
 from shelfline.sources.price_files import file_status
 
@@ -189,11 +191,8 @@ def backfill_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_price_loads(spark: SparkSession, data_dir: str, loads_per_run: int = 4) -> DataFrame:
     """Price history replay run as a series of restarts (see resume_product_loads)."""
     ws = fresh_workspace(spark, "prices-resume")
-    while True:
-        loader = HistoryLoader(ws, PRICES, "stg_prices")
-        rows, _, loads = price_loads(spark, data_dir, loader.loads())
-        if loader.replay(rows, loads, max_loads=loads_per_run) is None:
-            break
+    loader = load_in_runs(lambda: HistoryLoader(ws, PRICES, "stg_prices"),
+                          partial(price_loads, spark, data_dir), loads_per_run)
     return loader.history().select(*PRICES.history_columns)
 
 

@@ -59,10 +59,11 @@ def price_batches(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFr
     distributor from the file and updated_on = delivered_at; one row per data
     line of a loaded file, repeats kept.
     """
-    status = file_status(files, lines)
+    # Each file's status (one short row) is read by several steps: check the lines once.
+    status = file_status(files, lines).checkpoint()
     loaded = status.filter(F.col("status") == "loaded").select(
         "price_file_id", "distributor", "delivered_at")
-    rows = (typed_lines(lines).join(loaded, "price_file_id")
+    rows = (typed_lines(lines).join(F.broadcast(loaded), "price_file_id")
             .withColumn("updated_on", F.col("delivered_at"))
             .select("price_file_id", "delivered_at", *RAW_COLUMNS))
     return rows, status

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.jobs import BatchLoader, HistoryLoader
 from shelfline.operators import history_views as hv
 from shelfline.operators.scd2 import PRODUCTS, replay
-from shelfline.plans.inputs import fresh_workspace, product_loads, product_tables
+from shelfline.plans.inputs import fresh_workspace, load_in_runs, product_loads, product_tables
 from shelfline.schemas import PRODUCT_KEYS, RAW_PRODUCTS
 from shelfline.sources.product_feeds import dropped_records, feed_status, parse_records
 
@@ -142,17 +144,14 @@ def backfill_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_product_loads(spark: SparkSession, data_dir: str, loads_per_run: int = 4) -> DataFrame:
     """Product history replay run as a series of restarts.
 
-    Each run is a fresh loader on the same workspace that finds the last
-    completed load, applies at most ``loads_per_run`` further feeds and
-    stops; the series ends when every feed is complete.  The final history
+    Each run is a fresh loader on the same workspace that finds the completed loads,
+    applies further feeds and stops: ``loads_per_run`` in the first run and more in each
+    later one.  The series ends when every feed is complete.  The final history
     equals an uninterrupted replay.
     """
     ws = fresh_workspace(spark, "products-resume")
-    while True:
-        loader = HistoryLoader(ws, PRODUCTS, "stg_products")
-        rows, _, loads = product_loads(spark, data_dir, loader.loads())
-        if loader.replay(rows, loads, max_loads=loads_per_run) is None:
-            break
+    loader = load_in_runs(lambda: HistoryLoader(ws, PRODUCTS, "stg_products"),
+                          partial(product_loads, spark, data_dir), loads_per_run)
     return loader.history().select(*PRODUCTS.history_columns)
 
 

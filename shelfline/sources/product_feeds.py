@@ -110,10 +110,10 @@ def loadable_rows(feeds: DataFrame, elements: DataFrame) -> tuple[DataFrame, Dat
     # Status and rows both need the parsed elements: parse once, keep the
     # result in the checkpoint folder, and read it twice.
     elements = elements.checkpoint()
-    status = feed_status(feeds, elements)
+    status = feed_status(feeds, elements).checkpoint()
     loaded = status.filter(F.col("status") == "loaded").select("feed_id", "delivered_at")
     rows = (elements.filter("complete")
-            .join(loaded, "feed_id")
+            .join(F.broadcast(loaded), "feed_id")
             .select("feed_id", "delivered_at", *RAW_COLUMNS))
     return rows, status
 

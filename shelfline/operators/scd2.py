@@ -15,9 +15,9 @@ validity interval ``[valid_from, valid_to)`` and an ``is_current`` flag.  A
 
 Because a load only touches each key's current row, a sequence of loads is
 independent per key.  :func:`replay` therefore applies any number of loads
-in one pass: batch rows of all loads are deduplicated with a map-side
-aggregate, shuffled once by key, and each key's winners are walked in load
-order with window functions (``lag``, running ``max``, run ids).  The result
+in one pass: batch rows of all loads are shuffled and sorted once by key, and
+each key's winners are walked in load order with window functions (running
+``last`` and ``max``, run ids, ``lead``).  The result
 equals applying the loads one at a time, which is what a single incremental
 load does too -- it is simply a replay of one load.
 
@@ -32,8 +32,8 @@ Change rules (``HistorySpec.rule``):
 ``strict``
     changed only if a tracked column is non-NULL on both sides and differs.
     The state after a load then depends on which earlier winners were
-    accepted, so this rule walks each key's winners in a grouped pandas
-    function rather than with window functions.
+    accepted, so this rule walks each key's winners in one Python function per
+    partition rather than with window functions.
 """
 
 from __future__ import annotations
@@ -134,161 +134,184 @@ def replay(batches: DataFrame, spec: HistorySpec, history: DataFrame | None = No
     load_id) order, all after those in ``history``.
     Rows of failed loads must already be excluded.
     """
-    keys = spec.keys
-    cols = spec.columns
-
-    # 1. Exact repeats collapse in a map-side aggregate before any shuffle.
-    distinct = (batches.groupBy(*LOAD_COLUMNS, *cols)
-                .agg(F.count(F.lit(1)).alias("_repeats"))
-                .withColumn("_init", F.lit(False))
-                .withColumn("opened_by", F.col("load_id"))
-                .withColumn("valid_from", F.col("load_ts"))
-                .withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
-                .withColumn("ingestion_timestamp", F.col("load_ts")))
-
-    frame = distinct
-    closed = None
+    keys, cols = spec.keys, spec.columns
+    frame, closed = batches.select(*LOAD_COLUMNS, *cols), None
     if history is not None:
-        current = history.filter(F.col("is_current"))
         closed = history.filter(~F.coalesce(F.col("is_current"), F.lit(False)))
-        init = current.select(
-            F.lit(None).cast("timestamp_ntz").alias("load_ts"),
-            F.lit(None).cast("bigint").alias("load_id"),
-            *cols,
-            F.lit(0).cast("bigint").alias("_repeats"),
-            F.lit(True).alias("_init"),
-            (F.col("opened_by") if "opened_by" in history.columns else F.lit(None).cast("bigint")).alias("opened_by"),
-            "valid_from", "valid_to", "ingestion_timestamp")
-        frame = init.unionByName(distinct)
-
-    # 2. One shuffle by key; every window below reuses this partitioning.
+        opened_by = F.col("opened_by") if "opened_by" in history.columns else F.lit(None).cast("bigint")
+        frame = history.filter(F.col("is_current")).select(
+            F.lit(None).cast("timestamp_ntz").alias("load_ts"), F.lit(None).cast("bigint").alias("load_id"), *cols,
+            F.lit(True).alias("_init"), opened_by.alias("opened_by"), "valid_from", "valid_to", "ingestion_timestamp",
+        ).unionByName(frame.withColumn("_init", F.lit(False)), allowMissingColumns=True)
+
+    # 1. One shuffle by key, of the rows as they came.  The sort below serves every later window.
     frame = frame.repartition(*keys)
+    if history is None:
+        frame = frame.withColumns({"_init": F.lit(False), "valid_to": F.lit(None).cast("timestamp_ntz"),
+                                   "opened_by": F.col("load_id"), "valid_from": F.col("load_ts"),
+                                   "ingestion_timestamp": F.col("load_ts")})
+    else:
+        frame = frame.withColumns({name: F.when(F.col("_init"), F.col(name)).otherwise(F.col(load)) for name, load in (
+            ("opened_by", "load_id"), ("valid_from", "load_ts"), ("ingestion_timestamp", "load_ts"))})
+
+    # 2. Each load's winner of a key comes first, and exact repeats follow each other.
     w_load = Window.partitionBy(*keys, *LOAD_COLUMNS)
-    w_key_all = Window.partitionBy(*keys)
-    first_load = F.min(F.when(~F.col("_init"), F.struct(*LOAD_COLUMNS))).over(w_key_all)
+    w_row, w_key = w_load.orderBy(*_row_order(spec)), _key_window(spec)
+    row = F.struct(*cols)
     ranked = (frame
-              .withColumn("_rank", F.row_number().over(w_load.orderBy(*spec.winner_order())))
-              .withColumn("_rows", F.count(F.lit(1)).over(w_load))
-              .withColumn("_has_init", F.max(F.col("_init").cast("int")).over(w_key_all) == 1)
-              .withColumn("_first_new", ~F.col("_has_init") & (F.struct(*LOAD_COLUMNS) == first_load)))
-
-    winners = ranked.filter(F.col("_rank") == 1)
-    classified = _classify(winners, spec)
-
-    # 3. Versions: existing current rows plus new and changed winners, each
-    #    closed by the next version of its key.
-    versions = classified.filter(F.col("_class").isin("init", "new", "changed"))
-    w_ver = Window.partitionBy(*keys).orderBy(*_load_order())
-    versions = versions.withColumn("_next", F.lead(F.struct(*LOAD_COLUMNS)).over(w_ver)).select(
-        *cols, "valid_from", F.coalesce("_next.load_ts", "valid_to").alias("valid_to"), "ingestion_timestamp",
-        "opened_by", F.col("_next.load_id").alias("closed_by"),
-        (F.col("_init") & F.col("_next").isNull()).alias("_untouched"))
-    superseded = ranked.filter((F.col("_rank") > 1) & F.col("_first_new")).select(
-        *cols, "valid_from", F.col("load_ts").alias("valid_to"), "ingestion_timestamp",
-        "opened_by", F.col("load_id").alias("closed_by"), F.lit(False).alias("_untouched"))
-    merged = versions.unionByName(superseded).withColumn("is_current", F.col("valid_to").isNull())
+              .withColumn("_rank", F.row_number().over(w_row))
+              .withColumn("_repeat", (F.col("_rank") > 1) & ~F.col("_init") & row.eqNullSafe(F.lag(row).over(w_row)))
+              .withColumn("_place", F.row_number().over(w_key))
+              # All rows of a key's first load count one and the same load as the first.
+              .withColumn("_first_new", ~F.col("_init") & (F.col("_place") == F.col("_rank"))))
+    classified = _classify(ranked, spec)
+
+    # 3. Versions: existing current rows plus new and changed winners, each closed by the next
+    #    version of its key, and the rows that a key's first load superseded.
+    superseded = (F.col("_rank") > 1) & F.col("_first_new") & ~F.col("_repeat")
+    merged = classified.where(_is_version() | superseded).select(
+        *cols, "valid_from",
+        F.when(superseded, F.col("load_ts")).otherwise(F.coalesce("_next.load_ts", "valid_to")).alias("valid_to"),
+        "ingestion_timestamp", "opened_by",
+        F.when(superseded, F.col("load_id")).otherwise(F.col("_next.load_id")).alias("closed_by"),
+        (F.col("_init") & F.col("_next").isNull()).alias("_untouched")).withColumn("is_current", F.col("valid_to").isNull())
     changes = merged.filter(~F.col("_untouched")).select(*spec.history_columns, "opened_by", "closed_by")
     new_history = merged.select(*spec.history_columns)
     if closed is not None:
         new_history = closed.select(*spec.history_columns).unionByName(new_history)
 
-    batch_part = classified.filter(~F.col("_init"))
+    batch_part = classified.withColumn("_rows", F.count_if(~F.col("_repeat")).over(w_load)).filter(
+        ~F.col("_init") & (F.col("_rank") == 1))
     classes = batch_part.select(
         "load_id", "load_ts", *keys, F.col("_class").alias("class"),
         F.col("_rows").cast("bigint").alias("batch_rows"))
 
-    # 4. Per-load counts in one aggregate over the distinct rows.
-    counts = ranked.filter(~F.col("_init")).select(
-        "load_id",
-        F.col("_repeats"),
-        F.when(F.col("_rank") > 1, F.col("_first_new").cast("int")).otherwise(0).alias("_sup"),
-    ).groupBy("load_id").agg(F.sum("_repeats").alias("records_processed"),
-                             F.sum("_sup").alias("_superseded"))
-    verdicts = batch_part.groupBy("load_id").agg(
-        F.count_if(F.col("_class").isin("new", "changed")).alias("_opened"),
+    # 4. Per-load counts in one aggregate.
+    load_stats = classified.filter(~F.col("_init")).groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("records_processed"),
+        F.count_if(_is_version() | superseded).alias("records_inserted"),
         F.count_if(F.col("_class") == "changed").alias("records_updated"))
-    load_stats = counts.join(verdicts, "load_id").select(
-        "load_id",
-        F.col("records_processed").cast("bigint"),
-        (F.col("_opened") + F.col("_superseded")).cast("bigint").alias("records_inserted"),
-        F.col("records_updated").cast("bigint"))
     return Replay(history=new_history, changes=changes, classes=classes, load_stats=load_stats)
 
 
-def _classify(winners: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Add ``_class`` (init, new, changed, unchanged) to each key's winners."""
+def _row_columns(spec: HistorySpec) -> list[str]:
+    """What orders a load's rows of one key: the winner comes first, equal rows are side by side."""
+    ordered = [*([spec.version_col] if spec.version_col else []), *spec.tracked]
+    return ordered + [c for c in spec.columns if c not in (*spec.keys, *ordered)]
+
+
+def _row_order(spec: HistorySpec) -> list[Column]:
+    return [F.col(c).desc_nulls_last() for c in _row_columns(spec)]
+
+
+def _key_window(spec: HistorySpec):
+    """A key's rows load by load, each load's winner first."""
+    return Window.partitionBy(*spec.keys).orderBy(*_load_order(), *_row_order(spec))
+
+
+def _is_version() -> Column:
+    return F.coalesce(F.col("_class").isin("init", "new", "changed"), F.lit(False))
+
+
+def _classify(ranked: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Add ``_class`` (init, new, changed, unchanged) to each load's winner of a key, NULL to
+    other rows, and ``_next``: the load of the next version, for rows that are versions."""
     if spec.rule == "strict":
-        return _classify_strict(winners, spec)
-    keys, tracked, ver = spec.keys, spec.tracked, spec.version_col
-    w_key = Window.partitionBy(*keys).orderBy(*_load_order())
+        return _classify_strict(ranked, spec)
+    tracked, ver, w_key = spec.tracked, spec.version_col, _key_window(spec)
     before = w_key.rowsBetween(Window.unboundedPreceding, -1)
-    first = F.row_number().over(w_key) == 1
-    df = winners.withColumn("_first", first)
+    winner = F.col("_rank") == 1
+    df = ranked.withColumn("_first", F.col("_place") == 1)
+
+    def last_before(condition: Column) -> Column:
+        return F.last(F.when(condition, F.struct(*tracked)), ignorenulls=True).over(before)
 
     if spec.rule == "default":
-        content_changed = _any([differs(F.col(c), F.lag(c).over(w_key)) for c in tracked])
-        df = df.withColumn("_content_changed", ~F.col("_first") & content_changed)
+        df = df.withColumn("_kept", last_before(winner))
+        df = df.withColumn("_content_changed", winner & ~F.col("_first") & _any(
+            [differs(F.col(c), F.col("_kept").getField(c)) for c in tracked]))
+        changed = F.col("_content_changed")
         if ver:
-            run_start = (F.col("_first") | F.col("_content_changed")).cast("int")
-            df = df.withColumn("_run", F.sum(run_start).over(
+            df = df.withColumn("_run", F.count_if(F.col("_first") | F.col("_content_changed")).over(
                 w_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            w_run = Window.partitionBy(*keys, "_run").orderBy(*_load_order()).rowsBetween(
-                Window.unboundedPreceding, -1)
-            newer = F.coalesce(F.col(ver) > F.max(ver).over(w_run), F.lit(False))
-            changed = F.col("_content_changed") | newer
-        else:
-            changed = F.col("_content_changed")
+            # Runs only go up, so the greatest pair holds the latest run and its greatest source time.
+            newest = F.max(F.when(winner, F.struct("_run", ver))).over(before)
+            df = df.withColumn("_newest", newest)
+            changed = changed | F.coalesce(
+                (F.col("_newest._run") == F.col("_run")) & (F.col(ver) > F.col("_newest").getField(ver)), F.lit(False))
     elif spec.rule == "ignore_stale":
         if not ver:
             raise ValueError("ignore_stale needs a version column")
-        df = df.withColumn("_max_before", F.max(ver).over(before))
-        df = df.withColumn("_accepted", F.col("_first") | (F.col(ver) >= F.col("_max_before")))
-        kept = F.last(F.when(F.col("_accepted"), F.struct(*tracked)), ignorenulls=True).over(before)
-        df = df.withColumn("_kept", kept)
+        df = df.withColumn("_max_before", F.max(F.when(winner, F.col(ver))).over(before))
+        df = df.withColumn("_accepted", winner & (F.col("_first") | (F.col(ver) >= F.col("_max_before"))))
+        df = df.withColumn("_kept", last_before(F.col("_accepted")))
         content_changed = _any([differs(F.col(c), F.col("_kept").getField(c)) for c in tracked])
         newer = F.coalesce(F.col(ver) > F.col("_max_before"), F.lit(False))
         changed = ~F.col("_first") & F.col("_accepted") & (content_changed | newer)
     else:
         raise ValueError(f"unknown change rule {spec.rule!r}")
 
-    cls = (F.when(F.col("_first") & F.col("_init"), "init")
+    cls = (F.when(~winner, F.lit(None))
+           .when(F.col("_first") & F.col("_init"), "init")
            .when(F.col("_first"), "new")
            .when(changed, "changed")
            .otherwise("unchanged"))
-    return df.withColumn("_class", cls)
+    df = df.withColumn("_class", cls).withColumn("_opens", F.when(_is_version(), F.struct(*LOAD_COLUMNS)))
+    order = [f"{c} ASC NULLS FIRST" for c in LOAD_COLUMNS] + [f"{c} DESC NULLS LAST" for c in _row_columns(spec)]
+    return df.withColumn("_next", F.expr(
+        f"lead(_opens) IGNORE NULLS OVER (PARTITION BY {', '.join(spec.keys)} ORDER BY {', '.join(order)})"))
 
 
-def _classify_strict(winners: DataFrame, spec: HistorySpec) -> DataFrame:
+def _classify_strict(ranked: DataFrame, spec: HistorySpec) -> DataFrame:
     """The strict change test, walked per key in load order.
 
-    Winners are already hash-partitioned by key; sorting within partitions
-    by key and load order lets one call per partition walk every key
-    in sequence, carrying the state across Arrow batches and resetting it at
-    each key boundary.  There is no Python call for each key.
+    Rows are already partitioned by key and sorted by key and load order, so one
+    call per partition walks every key in sequence, carrying the state across Arrow
+    batches and resetting it at each key boundary.  There is no Python call for each
+    key.  A key's newest version is held back until the next one is known.
     """
     keys, tracked = spec.keys, spec.tracked
-    out_schema = T.StructType(winners.schema.fields + [T.StructField("_class", T.StringType())])
-    ordered = winners.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys],
-                                           *_load_order())
+    load = T.StructType([ranked.schema[c] for c in LOAD_COLUMNS])
+    out_schema = T.StructType([*ranked.schema.fields, T.StructField("_class", T.StringType()), T.StructField("_next", load)])
+    ordered = ranked.sortWithinPartitions(*keys, *_load_order(), *_row_order(spec))
+
+    def with_classes(batch, classes, following):
+        none = pa.array([i is None for i in following])
+        following = pa.array(following, pa.int64())
+        loads = pa.StructArray.from_arrays([batch.column(c).take(following) for c in LOAD_COLUMNS], LOAD_COLUMNS, mask=none)
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(classes, pa.string()), loads],
+                                          [*batch.schema.names, "_class", "_next"])
 
     def walk(batches):
-        last_key, state = object(), None
+        last_key, state, held, held_class = object(), None, None, None
         for batch in batches:
-            rows = zip(*(batch.column(k).to_pylist() for k in keys))
-            values = zip(*(batch.column(c).to_pylist() for c in tracked))
-            classes = []
-            for key, vals, is_init in zip(rows, values, batch.column("_init").to_pylist()):
-                if key != last_key:
-                    last_key, state = key, vals
-                    classes.append("init" if is_init else "new")
+            if not batch.num_rows:
+                continue
+            classes, newest = [], 0
+            if held is not None:
+                batch, classes = pa.concat_batches([held, batch]), [held_class]
+            following = [None] * batch.num_rows
+            rows = zip(zip(*(batch.column(k).to_pylist() for k in keys)), zip(*(batch.column(c).to_pylist() for c in tracked)),
+                       batch.column("_init").to_pylist(), batch.column("_rank").to_pylist())
+            for i, (key, values, is_init, rank) in enumerate(rows):
+                if i < len(classes):
                     continue
-                change = any(a is not None and b is not None and a != b
-                             for a, b in zip(vals, state))
-                if change:
-                    state = vals
-                classes.append("changed" if change else "unchanged")
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(classes, pa.string())],
-                                             [*batch.schema.names, "_class"])
+                if rank > 1:
+                    classes.append(None)
+                elif key != last_key:
+                    last_key, state, newest = key, values, i
+                    classes.append("init" if is_init else "new")
+                elif any(a is not None and b is not None and a != b for a, b in zip(values, state)):
+                    following[newest] = i
+                    state, newest = values, i
+                    classes.append("changed")
+                else:
+                    classes.append("unchanged")
+            held, held_class = batch.slice(newest, 1), classes[newest]
+            done = with_classes(batch, classes, following)
+            yield done.slice(0, newest)
+            yield done.slice(newest + 1)
+        if held is not None:
+            yield with_classes(held, [held_class], [None])
 
     return ordered.mapInArrow(walk, out_schema)
-

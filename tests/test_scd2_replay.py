@@ -91,3 +91,12 @@ def test_merge_plan_has_no_python_or_cartesian_step(spark):
     plan = replay(rows, PRODUCTS).history._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+@pytest.mark.parametrize("rule", ["default", "strict"])
+def test_any_number_of_loads_takes_one_shuffle(spark, rule):
+    rows = spark.range(8).selectExpr(
+        "'Acme' manufacturer", "'A' sku", "double(id) price", "id quantity", "'North' distributor",
+        "timestamp_ntz'2024-03-01' updated_on", "timestamp_ntz'2024-03-01' load_ts", "id load_id")
+    plan = replay(rows, PRICES.with_rule(rule)).changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

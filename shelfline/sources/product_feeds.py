@@ -134,11 +134,13 @@ def feed_outcomes(status: DataFrame) -> DataFrame:
 
 def dropped_records(feeds: DataFrame, records: DataFrame) -> DataFrame:
     """Elements of valid-JSON feeds lacking a required key, with the keys missing."""
-    elements = parse_records(records)
-    status = feed_status(feeds, elements)
-    valid = status.filter(F.coalesce(F.col("reason"), F.lit("")) != "invalid_json").select("feed_id")
-    return (elements.filter(~F.col("complete"))
-            .join(valid, "feed_id", "left_semi")
+    # The elements are parsed once and kept in short form: a filter right on top of the parser
+    # would parse each text again for every key.  One that isn't JSON lacks all keys.
+    elements = parse_records(records).select("record_id", "feed_id", "position", "missing", "json_ok").checkpoint()
+    lacking = elements.filter(F.size("missing") > 0)
+    invalid = lacking.filter(~F.col("json_ok")).select("feed_id").distinct()
+    return (lacking.join(feeds.select("feed_id"), "feed_id", "left_semi")
+            .join(invalid, "feed_id", "left_anti")
             .select("record_id", "feed_id", "position", "missing"))
 
 

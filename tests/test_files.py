@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.json_fields import as_canonical_json, as_text, parse_record, without_exponents
 from shelfline.jobs import BatchLoader
 from shelfline.sources.price_files import price_batches, read_price_csv
-from shelfline.sources.product_feeds import array_elements, read_feed_files
+from shelfline.sources.product_feeds import array_elements, dropped_records, read_feed_files
 from shelfline.tables import Workspace
 
 # A made-up product record.
@@ -121,3 +121,14 @@ def test_files_load_from_their_paths(spark, scratch_dir):
                      ("product", 3): ("failed", 0, "invalid_json"), ("product", 4): ("failed", 0, "invalid_json")}
     assert sorted((r.manufacturer, r.price, r.quantity) for r in loader.raw_prices().collect()) == [("Acme", None, None), ("Acme, Inc.", 1.5, 2)]
     assert loader.raw_products().count() == 2
+
+
+def test_dropped_records_come_from_one_pass_over_the_elements(spark):
+    feeds = spark.createDataFrame([(1,), (2,)], "feed_id long")
+    # Made-up elements: feed 2 isn't valid JSON, and feed 3 isn't listed.
+    records = spark.createDataFrame(
+        [(1, 1, 0, '{"SKU":"A","Category":null,"Title":"t","Details":{},"UpdatedOnUTC":"x"}'), (2, 2, 0, "{}"), (3, 2, 1, "{"), (4, 3, 0, "{}")],
+        "record_id long, feed_id long, position int, record string")
+    dropped = dropped_records(feeds, records)
+    assert [tuple(r) for r in dropped.collect()] == [(1, 1, 0, ["Manufacturer"])]
+    assert "parse_json" not in dropped._jdf.queryExecution().optimizedPlan().toString()

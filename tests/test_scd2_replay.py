@@ -96,7 +96,7 @@ def test_merge_plan_has_no_python_or_cartesian_step(spark):
 @pytest.mark.parametrize("rule", ["default", "strict"])
 def test_any_number_of_loads_takes_one_shuffle(spark, rule):
     rows = spark.range(8).selectExpr(
-        "'Acme' manufacturer", "'A' sku", "double(id) price", "id quantity", "'North' distributor",
+        "string(id % 2) manufacturer", "string(id % 3) sku", "double(id) price", "id quantity", "string(id % 5) distributor",
         "timestamp_ntz'2024-03-01' updated_on", "timestamp_ntz'2024-03-01' load_ts", "id load_id")
     plan = replay(rows, PRICES.with_rule(rule)).changes._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange ") == 1

@@ -390,7 +390,8 @@ class HistoryLoader:
         if not loaded.isEmpty():
             # The typed rows are written once; the merge and the counts read them from there.
             staged = self.staging.highest() + 1
-            batch = rows.join(loaded, "load_id", "left_semi").select(*_staging_schema(self.spec).names)
+            # One id for each load is sent to the rows, so the rows stay where they are until the merge.
+            batch = rows.join(F.broadcast(loaded), "load_id", "left_semi").select(*_staging_schema(self.spec).names)
             self.staging.write(batch, staged, partition=None)
             batch = self.staging.read(_staging_schema(self.spec), staged)
             self.snapshots.write(self._merged(batch), version)

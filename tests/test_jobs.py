@@ -95,3 +95,28 @@ def test_report_export_replaces_previous(spark, scratch_dir):
     want = raw.report().collect()[0]
     assert [f.name for f in REPORT.fields] == back.columns
     assert got == want
+
+
+def test_a_run_stages_its_rows_without_a_shuffle(spark, scratch_dir, monkeypatch):
+    loader = HistoryLoader(Workspace(spark, scratch_dir), PRICES, "stg_prices")
+    # Made-up offers of three loads, the last of which failed.
+    rows = spark.range(30).selectExpr(
+        "'Acme' AS manufacturer", "string(id) AS sku", "double(id) AS price", "id AS quantity", "'North' AS distributor",
+        "timestamp_ntz'2024-02-01' AS updated_on", "timestamp_ntz'2024-02-01' AS load_ts", "id % 3 AS load_id")
+    loads = spark.range(3).selectExpr("id AS load_id", "timestamp_ntz'2024-02-01' AS load_ts",
+                                      "if(id = 2, 'failed', 'loaded') AS status", "if(id = 2, 'bad_price', NULL) AS reason")
+    plans, write = [], loader.staging.write
+
+    def noted(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **options)
+
+    monkeypatch.setattr(loader.staging, "write", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables whose size looks large
+    try:
+        loader.replay(rows, loads)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0]
+    assert loader.history().count() == 20

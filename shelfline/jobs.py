@@ -74,9 +74,10 @@ class BatchLoader:
     def load_price_files(self, files: DataFrame) -> None:
         """Append the CSV files listed in ``files``: price_file_id, distributor, file_name, delivered_at and path."""
         headers, lines = read_price_csv(self.ws.spark, _paths(files))
-        headers = _listed_in(files, headers, "price_file_id").select("price_file_id", "header")
-        files = files.join(headers, "price_file_id", "left").fillna("", "header")  # no header without any text
-        rows, status = price_batches(files, _listed_in(files, lines, "price_file_id"))
+        headers = _listed_in(files, headers.withColumn("read_from", F.col("file_path")), "price_file_id")
+        lines = lines.join(F.broadcast(headers.select(F.col("read_from").alias("file_path"), "price_file_id")), "file_path")
+        files = files.join(headers.select("price_file_id", "header"), "price_file_id", "left").fillna("", "header")  # no header without any text
+        rows, status = price_batches(files, lines.drop("file_path"))
         self.append_prices(rows)
         self.record(price_outcomes(status))
 
@@ -114,7 +115,7 @@ def _listed_in(files: DataFrame, rows: DataFrame, file_id: str) -> DataFrame:
 
     read = F.url_decode(F.regexp_replace("file_path", r"\+", "%2B"))
     return rows.withColumn("_place", read).withColumn("_place", place("_place")).join(
-        files.select(place("path").alias("_place"), file_id), "_place").drop("_place", "file_path")
+        F.broadcast(files.select(place("path").alias("_place"), file_id)), "_place").drop("_place", "file_path")
 
 
 def export_report(report: DataFrame, folder: str) -> None:

@@ -7,12 +7,13 @@ and either loads all of its lines or none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions.prices import (header_ok, key_text, price_ok, quantity_ok,
                                          typed_price, typed_quantity)
+from shelfline.llm.staging import stage
 from shelfline.schemas import RAW_PRICES
 
 RAW_COLUMNS = [f.name for f in RAW_PRICES.fields]
@@ -104,9 +105,13 @@ def split_header(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A header with too few or too many cells is given as it stands in the file.  A data line
     with more than four cells gets its whole text as quantity, which fails the file.
+
+    ``_row`` counts a file's rows without gaps.  The rows are written once, as read, so that
+    every later step sees the same numbers; each file's first one then tells its header.
     """
-    w = Window.partitionBy("file_path").orderBy("_row")
-    numbered = raw.withColumn("_n", F.row_number().over(w))
+    raw = stage(raw, "price-cells")
+    first = raw.groupBy("file_path").agg(F.min("_row").alias("_first"))
+    numbered = raw.join(F.broadcast(first), "file_path").withColumn("_n", F.col("_row") - F.col("_first") + 1)
     cells, line = CSV_CELLS.names[:-1], F.col("_corrupt_record")
     headers = numbered.filter(F.col("_n") == 1).select(
         "file_path", F.coalesce(line, F.concat_ws(",", *[F.coalesce(c, F.lit("")) for c in cells])).alias("header"))

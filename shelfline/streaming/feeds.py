@@ -31,7 +31,7 @@ MAX_FILE_AGE = "36500d"
 
 def file_key() -> F.Column:
     """A file's base name without extension, the key into the manifest."""
-    return F.regexp_extract(F.col("file_path"), r"([^/]+?)(\.[^./]*)?$", 1)
+    return F.regexp_extract(F.substring_index("file_path", "/", -1), r"^([^/]+?)(\.[^./]*)?$", 1)
 
 
 def _feed_file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -51,10 +51,10 @@ def product_rows_of_batch(batch: DataFrame, manifest: DataFrame):
     """Rows and feed status of the feed files in one micro-batch."""
     elements = parse_elements(split_feed_files(batch), ["file_path", "position"]).withColumn("file_key", file_key())
     feeds = manifest.join(batch.select(file_key().alias("file_key")), "file_key", "left_semi")
-    elements = elements.join(manifest.select("file_key", "feed_id"), "file_key")
+    elements = elements.join(F.broadcast(manifest.select("file_key", "feed_id")), "file_key")
     status = feed_status(feeds.select("feed_id", "file_name", "delivered_at"), elements)
     loaded = status.filter(F.col("status") == "loaded").select("feed_id", "delivered_at")
-    rows = (elements.filter("complete").join(loaded, "feed_id")
+    rows = (elements.filter("complete").join(F.broadcast(loaded), "feed_id")
             .select("feed_id", "delivered_at", *RAW_COLUMNS)
             .withColumns({"load_ts": F.col("delivered_at"), "load_id": F.col("feed_id")}))
     loads = status.filter(F.col("status").isin("loaded", "failed")).select(
@@ -68,10 +68,9 @@ def price_rows_of_batch(batch: DataFrame, manifest: DataFrame):
     headers, lines = split_header(raw)
     keyed = manifest.select("file_key", "price_file_id", "distributor", "file_name", "delivered_at")
     files = headers.withColumn("file_key", file_key()).join(keyed, "file_key")
-    lines = lines.withColumn("file_key", file_key()).join(keyed.select("file_key", "price_file_id"),
-                                                        "file_key")
+    lines = lines.join(F.broadcast(files.select("file_path", "price_file_id")), "file_path").drop("file_path")
     files = files.select("price_file_id", "distributor", "file_name", "header", "delivered_at")
-    rows, status = price_batches(files, lines.drop("file_key", "file_path"))
+    rows, status = price_batches(files, lines)
     rows = rows.withColumns({"load_ts": F.col("delivered_at"), "load_id": F.col("price_file_id")})
     loads = status.filter(F.col("status").isin("loaded", "failed")).select(
         F.col("price_file_id").alias("load_id"), F.col("delivered_at").alias("load_ts"),

@@ -132,3 +132,15 @@ def test_dropped_records_come_from_one_pass_over_the_elements(spark):
     dropped = dropped_records(feeds, records)
     assert [tuple(r) for r in dropped.collect()] == [(1, 1, 0, ["Manufacturer"])]
     assert "parse_json" not in dropped._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_of_price_files_are_numbered_without_a_shuffle(spark, scratch_dir):
+    # Made-up price lists.
+    for name, size in {"a": 3, "b": 1, "c": 0}.items():
+        with open(os.path.join(scratch_dir, f"{name}.csv"), "w") as file:
+            file.write("manufacturer,sku,price,quantity\n" + "".join(f"Acme,{name}-{i},1.5,2\n" for i in range(1, size + 1)))
+    headers, lines = read_price_csv(spark, scratch_dir)
+    assert headers.count() == 3
+    assert sorted((r.sku, r.line_no) for r in lines.collect()) == [("a-1", 1), ("a-2", 2), ("a-3", 3), ("b-1", 1)]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan

@@ -22,7 +22,7 @@ from shelfline.jobs import HistoryLoader
 from shelfline.operators.scd2 import PRICES, PRODUCTS
 from shelfline.schemas import RAW_PRICES, RAW_PRODUCTS
 from shelfline.sources.price_files import (CSV_CELLS, split_header, file_status, price_batches)
-from shelfline.sources.product_feeds import RAW_COLUMNS, feed_status, parse_elements, split_feed_files
+from shelfline.sources.product_feeds import loadable_rows, parse_elements, split_feed_files
 from shelfline.tables import Workspace
 
 # A file is read however much older it is than the newest one.
@@ -52,11 +52,8 @@ def product_rows_of_batch(batch: DataFrame, manifest: DataFrame):
     elements = parse_elements(split_feed_files(batch), ["file_path", "position"]).withColumn("file_key", file_key())
     feeds = manifest.join(batch.select(file_key().alias("file_key")), "file_key", "left_semi")
     elements = elements.join(F.broadcast(manifest.select("file_key", "feed_id")), "file_key")
-    status = feed_status(feeds.select("feed_id", "file_name", "delivered_at"), elements)
-    loaded = status.filter(F.col("status") == "loaded").select("feed_id", "delivered_at")
-    rows = (elements.filter("complete").join(F.broadcast(loaded), "feed_id")
-            .select("feed_id", "delivered_at", *RAW_COLUMNS)
-            .withColumns({"load_ts": F.col("delivered_at"), "load_id": F.col("feed_id")}))
+    rows, status = loadable_rows(feeds.select("feed_id", "file_name", "delivered_at"), elements)
+    rows = rows.withColumns({"load_ts": F.col("delivered_at"), "load_id": F.col("feed_id")})
     loads = status.filter(F.col("status").isin("loaded", "failed")).select(
         F.col("feed_id").alias("load_id"), F.col("delivered_at").alias("load_ts"), "status", "reason")
     return rows, loads

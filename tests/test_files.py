@@ -9,6 +9,7 @@ from shelfline.functions.json_fields import as_canonical_json, as_text, parse_re
 from shelfline.jobs import BatchLoader
 from shelfline.sources.price_files import price_batches, read_price_csv
 from shelfline.sources.product_feeds import array_elements, dropped_records, read_feed_files
+from shelfline.streaming.feeds import product_rows_of_batch
 from shelfline.tables import Workspace
 
 # A made-up product record.
@@ -39,6 +40,26 @@ def test_feed_file_above_128_mib(spark, scratch_dir):
     assert rows.where("json_ok AND complete AND ts_ok").count() == 136
 
 
+def test_streamed_feeds_are_parsed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up feeds: one with two records, one without any, one that is no JSON.
+    texts = [("/in/1.json", f"[{RECORD % (1, 'x')}, {RECORD % (2, 'y')}]"), ("/in/2.json", "[]"), ("/in/3.json", "[")]
+    batch = spark.createDataFrame(texts, "file_path string, value string").mapInArrow(counted, "file_path string, value string")
+    manifest = spark.range(1, 4).selectExpr("string(id) AS file_key", "id AS feed_id", "string(id) AS file_name",
+                                            "timestamp_ntz'2024-01-02 00:00:00' AS delivered_at")
+    rows, loads = product_rows_of_batch(batch, manifest)
+    before = read.value
+    assert sorted((r.load_id, r.sku) for r in rows.collect()) == [(1, "A-1"), (1, "A-2")]
+    assert sorted((r.load_id, r.status, r.reason) for r in loads.collect()) == [(1, "loaded", None), (3, "failed", "invalid_json")]
+    assert read.value == before > 0
+
+
 def _records(spark, folder, large):
     """The elements of each file of a folder, in no order; None for a file that is not valid JSON."""
     found = {}

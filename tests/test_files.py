@@ -60,6 +60,21 @@ def test_streamed_feeds_are_parsed_once(spark):
     assert read.value == before > 0
 
 
+def test_many_files_are_listed_by_few_tasks(spark, scratch_dir):
+    paths = [os.path.join(scratch_dir, f"{i}.json") for i in range(100)]
+    for path in paths:
+        with open(path, "w") as file:
+            file.write("[]")
+    spark.sparkContext.setJobGroup("many-files", "list many files")
+    try:
+        assert read_feed_files(spark, paths).count() == 0
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("many-files") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 64
+
+
 def _records(spark, folder, large):
     """The elements of each file of a folder, in no order; None for a file that is not valid JSON."""
     found = {}

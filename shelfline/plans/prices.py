@@ -102,7 +102,8 @@ def daily_batches(rows: DataFrame, status: DataFrame) -> tuple[DataFrame, DataFr
     day = F.unix_date(F.to_date("delivered_at")).cast("bigint")
     loaded = status.filter(F.col("status") == "loaded")
     days = loaded.groupBy(day.alias("load_id")).agg(F.max("delivered_at").alias("load_ts"))
-    tagged = rows.withColumn("load_id", day).drop("load_ts").join(days, "load_id")
+    # One short row for each day is sent to the price rows, so these stay where they are until the merge.
+    tagged = rows.withColumn("load_id", day).drop("load_ts").join(F.broadcast(days), "load_id")
     tagged = tagged.withColumn("updated_on", F.col("load_ts"))
     loads = days.select("load_id", "load_ts", F.lit("loaded").alias("status"),
                         F.lit(None).cast("string").alias("reason"))

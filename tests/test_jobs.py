@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.jobs import BatchLoader, HistoryLoader, export_report
 from shelfline.operators.scd2 import PRICES, PRODUCTS
 from shelfline.plans.inputs import price_loads, product_loads
+from shelfline.plans.prices import daily_batches
 from shelfline.schemas import REPORT
 from shelfline.tables import Workspace
 from tests.conftest import data_path
@@ -120,3 +121,23 @@ def test_a_run_stages_its_rows_without_a_shuffle(spark, scratch_dir, monkeypatch
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(plans) == 1 and "hashpartitioning" not in plans[0]
     assert loader.history().count() == 20
+
+
+def test_daily_batches_leave_price_rows_in_place(spark):
+    # Made-up offers of three files on two days.
+    files = spark.range(3).selectExpr("id AS price_file_id", "'loaded' AS status",
+                                      "timestampadd(HOUR, int(id) * 12, timestamp_ntz'2024-02-01 03:00:00') AS delivered_at")
+    rows = files.crossJoin(spark.range(4).selectExpr("string(id) AS sku")).select(
+        "sku", "delivered_at", F.col("delivered_at").alias("updated_on"), F.col("delivered_at").alias("load_ts"),
+        F.col("price_file_id").alias("load_id"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables whose size looks large
+    try:
+        tagged, _ = daily_batches(rows, files)
+        plan = tagged._jdf.queryExecution().executedPlan().toString()
+        found = Counter((r.load_ts, r.updated_on) for r in tagged.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    first, second = dt.datetime(2024, 2, 1, 15), dt.datetime(2024, 2, 2, 3)
+    assert found == {(first, first): 8, (second, second): 4}

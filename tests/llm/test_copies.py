@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelfline.llm import exact_dedup, jaccard_join, passages, sketches
+from shelfline.llm.staging import runs
 
 WORDS = [f"w{i}" for i in range(3000)]
 
@@ -52,6 +53,19 @@ def test_similar_documents_equal_brute_force(documents):
     assert {r.doc_id for r in kept} == set(heads.values())
 
 
+def test_grouped_rows_give_memory_back(monkeypatch):
+    released = []
+
+    class Pool:
+        def release_unused(self):
+            released.append(True)
+
+    batches = [pa.record_batch({"k": [1, 1, 2]}), pa.record_batch({"k": [2, 3]})]
+    monkeypatch.setattr(pa, "default_memory_pool", Pool)
+    assert [group["k"].to_pylist() for group in runs(iter(batches), ["k"])] == [[1, 1], [2, 2], [3]]
+    assert released == [True]
+
+
 def test_similar_documents_of_nothing(documents):
     assert jaccard_join.similar_documents(documents([])).count() == 0
 
